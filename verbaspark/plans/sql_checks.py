@@ -1,0 +1,5 @@
+"""Reference SQL of the jobs, collected by name (filled in by the job modules)."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
