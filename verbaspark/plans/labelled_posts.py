@@ -20,6 +20,7 @@ from verbaspark.functions.text import (is_blank, keep_alnum, lower_split, normal
 from verbaspark.operators.classify import AUC_SCHEMA, compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
 from verbaspark.operators.lexicon import token_filter
+from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import binary_target, table, word_list
 from verbaspark.session import work_dir
 from verbaspark.sources.csv import read_csv
@@ -269,3 +270,36 @@ def validate_labelled_posts_csv(spark: SparkSession, csv_path: str, out_dir: str
     valid = spark.read.parquet(f"{out_dir}/valid").select("post_id", "split", F.lit("valid").alias("status"))
     bad = spark.read.parquet(f"{out_dir}/quarantine").select("post_id", "split", "status")
     return valid.unionByName(bad).select(F.col("post_id").cast("long").alias("post_id"), "split", "status")
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+CLASS_DISTRIBUTION_SQL = "SELECT target, count(*) AS rows FROM labelled_posts GROUP BY target"
+KEEP_LABELLED_SQL = "SELECT post_id, target FROM labelled_posts WHERE target IS NOT NULL"
+SPLIT_SQL = (f"SELECT post_id, CASE WHEN {_q.unit_hash('post_id', 'split')} < 0.8 THEN 'train' ELSE 'test' END "
+             f"AS part FROM labelled_posts")
+LABEL_INDEX_SQL = """
+SELECT target, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, target) - 1)::DOUBLE AS label_index
+FROM labelled_posts WHERE target IS NOT NULL GROUP BY target"""
+CORPUS_UNION_SQL = """
+SELECT 'labelled_posts' AS origin, post_id AS id, text FROM labelled_posts
+UNION ALL SELECT 'statements', statement_id, text FROM statements"""
+_SOCIAL = (f"regexp_extract_all(lower(regexp_replace(regexp_replace(regexp_replace(text, "
+           f"'http[^{_q.ASCII_SPACE}]+', '', 'g'), '[^{_q.ASCII_SPACE}a-zA-Z0-9]', '', 'g'), '[0-9]', '', 'g')), "
+           f"'{_q.TOKEN}')")
+_SOCIAL_KEPT = f"""
+WITH docs AS (SELECT post_id, {_SOCIAL} AS toks FROM labelled_posts WHERE text IS NOT NULL),
+ex AS (SELECT post_id, unnest(toks) AS w, generate_subscripts(toks, 1) AS pos FROM docs),
+kept AS (SELECT post_id, list(w ORDER BY pos) AS tokens FROM ex
+         WHERE w NOT IN (SELECT word FROM stop_words) AND @dictionary GROUP BY post_id)
+SELECT d.post_id, coalesce(k.tokens, []::VARCHAR[]) AS tokens FROM docs d LEFT JOIN kept k USING (post_id)"""
+CLEAN_SOCIAL_SQL = _SOCIAL_KEPT.replace("@dictionary", "w IN (SELECT word FROM english_words)")
+DICTIONARY_DROP_SQL = _SOCIAL_KEPT.replace("@dictionary", "w NOT IN (SELECT word FROM english_words)")
+VALIDATE_SQL = f"""
+SELECT post_id, split,
+       CASE WHEN text IS NULL OR regexp_full_match(text, '[{_q.UNICODE_SPACE}]*') THEN 'missing_text'
+            WHEN split = 'train' AND target IS NULL THEN 'unlabelled'
+            WHEN split = 'train' AND trim(target, ' ') NOT IN ('0', '1') THEN 'bad_target'
+            ELSE 'valid' END AS status
+FROM labelled_posts"""

@@ -25,3 +25,22 @@ def table_profile(spark: SparkSession, folder: str, names: tuple[str, ...] = DAT
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _profile_sql() -> str:
+    from verbaspark.sources.tables import STATEMENTS_SCHEMA, TWEETS_SCHEMA, SIGNALS_SCHEMA
+    cols = {
+        "tweets": [f.name for f in TWEETS_SCHEMA.fields],
+        "labelled_posts": ["post_id", "keyword", "location", "text", "target", "split"],
+        "statements": [f.name for f in STATEMENTS_SCHEMA.fields],
+        "articles": ["article_id", "source_id", "source_name", "author", "title", "description", "url",
+                     "published_at", "content", "top_article", "engagement_count"],
+        "signals": [f.name for f in SIGNALS_SCHEMA.fields],
+    }
+    parts = [f"SELECT '{t}' AS table_name, {len(c)} AS n_columns, "
+             f"[{', '.join(repr(x) for x in c)}] AS columns, count(*) AS n_rows FROM {t}" for t, c in cols.items()]
+    return "\nUNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB): the expected columns of each table and its row count.
+TABLE_PROFILE_SQL = _profile_sql()

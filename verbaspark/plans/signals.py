@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from verbaspark.functions.hashing import train_part
 from verbaspark.operators.classify import compare_models
 from verbaspark.operators.evaluate import roc_auc
+from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import table
 from verbaspark.session import work_dir
 
@@ -159,3 +160,31 @@ def signals_class_count_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Per class value (null its own group), the count of non-null class values, via SQL."""
     table(spark, folder, "signals").createOrReplaceTempView("signals")
     return spark.sql(CLASS_COUNT_SQL)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+SIGNAL_STATUS_SQL = """
+SELECT signal_id,
+       CASE WHEN x IS NULL OR y IS NULL OR z IS NULL OR class IS NULL THEN 'missing_value'
+            WHEN isnan(x) OR isinf(x) OR isnan(y) OR isinf(y) OR isnan(z) OR isinf(z) THEN 'non_finite'
+            WHEN class NOT IN (0, 1) THEN 'bad_class'
+            ELSE 'valid' END AS status
+FROM signals"""
+
+SIGNAL_FEATURES_SQL = f"""
+SELECT signal_id, [x, y, z] AS features, class AS label FROM signals WHERE {_q.VALID_SIGNAL}"""
+
+SIGNAL_FEATURE_AUC_SQL = f"""
+WITH v AS (SELECT x, y, z, class FROM signals WHERE {_q.VALID_SIGNAL}),
+long AS (SELECT 'x' AS feature, x AS val, class FROM v UNION ALL
+         SELECT 'y', y, class FROM v UNION ALL SELECT 'z', z, class FROM v),
+ranked AS (SELECT feature, class,
+                  rank() OVER (PARTITION BY feature ORDER BY val)
+                  + (count(*) OVER (PARTITION BY feature, val) - 1) / 2.0 AS r
+           FROM long)
+SELECT feature,
+       (sum(CASE WHEN class = 1 THEN r END) - count_if(class = 1) * (count_if(class = 1) + 1) / 2.0)
+         / (count_if(class = 1) * count_if(class = 0)) AS auc,
+       count_if(class = 1) AS n_pos, count_if(class = 0) AS n_neg
+FROM ranked GROUP BY feature"""

@@ -23,6 +23,7 @@ from verbaspark.operators.features import (HASH_BUCKETS, hashed_term_counts, nai
                                            term_idf, vocabulary)
 from verbaspark.operators.lexicon import token_filter, with_content_words
 from verbaspark.operators.sentiment import with_polarity
+from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import (content_lexicon, non_content_list, parse_int_label, polarity_lexicon,
                                      table, word_list)
 from verbaspark.session import work_dir
@@ -200,3 +201,97 @@ def statements_scored(spark: SparkSession, folder: str) -> DataFrame:
     _, scored = fit_and_score(docs.where("train"), docs.where("not train"),
                               [*tfidf_stages(), NaiveBayes(smoothing=1.0)])
     return scored.select("statement_id", "label", probability_of_one().alias("probability"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+DROP_NULL_TEXT_SQL = "SELECT statement_id, text FROM statements WHERE text IS NOT NULL"
+FILL_LABEL_SQL = "SELECT statement_id, coalesce(target, '1') AS target FROM statements"
+CAST_LABEL_SQL = """
+SELECT statement_id,
+       CASE WHEN regexp_full_match(trim(target, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(target, ' ') AS INTEGER)
+       END AS label
+FROM statements"""
+DIGITS_TO_SPACE_SQL = r"SELECT statement_id, regexp_replace(text, '\p{Nd}+', ' ', 'g') AS text FROM statements"
+NORMALIZE_SPACE_SQL = (f"SELECT statement_id, trim(regexp_replace(text, '[{_q.UNICODE_SPACE}]+', ' ', 'g'), ' ') "
+                       f"AS text FROM statements")
+DICTIONARY_KEEP_SQL = f"""
+WITH docs AS (SELECT statement_id, {_q.basic_tokens('text')} AS toks FROM statements),
+ex AS (SELECT statement_id, unnest(toks) AS w, generate_subscripts(toks, 1) AS pos FROM docs),
+kept AS (SELECT statement_id, list(w ORDER BY pos) AS tokens FROM ex
+         WHERE w IN (SELECT word FROM english_words) GROUP BY statement_id)
+SELECT d.statement_id,
+       CASE WHEN d.toks IS NULL THEN NULL ELSE coalesce(k.tokens, []::VARCHAR[]) END AS tokens
+FROM docs d LEFT JOIN kept k USING (statement_id)"""
+POS_FILTER_SQL = f"""
+WITH {_q.WORD_TAGS.strip()},
+docs AS (SELECT statement_id, {_q.basic_tokens('text')} AS toks FROM statements),
+ex AS (SELECT statement_id, unnest(toks) AS w, generate_subscripts(toks, 1) AS pos FROM docs),
+kept AS (SELECT statement_id, list(w ORDER BY pos) AS tokens FROM ex
+         WHERE w NOT IN (SELECT word FROM stop_words)
+           AND w NOT IN (SELECT word FROM word_tags WHERE substr(tag, 1, 1) NOT IN ('N', 'J', 'V'))
+         GROUP BY statement_id)
+SELECT d.statement_id,
+       CASE WHEN d.toks IS NULL THEN NULL ELSE coalesce(k.tokens, []::VARCHAR[]) END AS tokens
+FROM docs d LEFT JOIN kept k USING (statement_id)"""
+CONTENT_WORDS_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')}
+SELECT id AS statement_id, array_to_string(words, ' ') AS content FROM content"""
+CLEANED_CLASS_DISTRIBUTION_SQL = f"""
+WITH docs AS (SELECT statement_id, target, {_q.basic_tokens('text')} AS toks FROM statements WHERE text IS NOT NULL),
+stop AS (SELECT list(word) AS words FROM stop_words),
+kept AS (SELECT statement_id, target,
+                list_filter(toks, lambda t: length(t) >= 4 AND NOT list_contains(stop.words, t)) AS k
+         FROM docs, stop)
+SELECT target, count(*) AS rows FROM kept WHERE len(k) > 0 GROUP BY target"""
+TERM_IDF_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+n AS (SELECT count(*) AS n FROM content),
+df AS (SELECT term, count(DISTINCT id) AS doc_freq FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY term)
+SELECT term, doc_freq, CASE WHEN doc_freq >= 3 THEN ln((n.n + 1.0) / (doc_freq + 1.0)) ELSE 0.0 END AS idf
+FROM df, n"""
+_LABELLED_TRAIN = f"""
+labelled AS (
+    SELECT c.id, c.words,
+           CASE WHEN s.target IS NULL THEN 1
+                WHEN regexp_full_match(trim(s.target, ' '), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(s.target, ' ') AS INTEGER) END AS label
+    FROM content c JOIN statements s ON s.statement_id = c.id WHERE s.split = 'train'),
+train AS (SELECT id, words, label FROM labelled
+          WHERE label IN (0, 1) AND {_q.unit_hash('id', 'split')} < 0.8)"""
+NAIVE_BAYES_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+{_LABELLED_TRAIN.strip()},
+n AS (SELECT count(*) AS n FROM train),
+tc AS (SELECT id, label, term, count(*) AS cnt FROM (SELECT id, label, unnest(words) AS term FROM train)
+       GROUP BY id, label, term),
+idf AS (SELECT term, CASE WHEN count(*) >= 3 THEN ln((n.n + 1.0) / (count(*) + 1.0)) ELSE 0.0 END AS idf
+        FROM tc, n GROUP BY term, n.n),
+v AS (SELECT count(*) AS v FROM idf),
+labels AS (SELECT unnest([0, 1]) AS label),
+tcw AS (SELECT label, term, sum(cnt * idf) AS t_cw FROM tc JOIN idf USING (term) GROUP BY label, term),
+grid AS (SELECT label, term FROM labels, idf),
+full_grid AS (SELECT g.label, g.term, coalesce(t.t_cw, 0.0) AS t_cw FROM grid g LEFT JOIN tcw t USING (label, term)),
+tot AS (SELECT label, sum(t_cw) AS t_c FROM full_grid GROUP BY label),
+nc AS (SELECT l.label, count(t.id) AS n_c FROM labels l LEFT JOIN train t USING (label) GROUP BY l.label)
+SELECT f.label, f.term, ln((nc.n_c + 1.0) / (n.n + 2.0)) AS log_prior,
+       ln((f.t_cw + 1.0) / (tot.t_c + v.v)) AS log_weight
+FROM full_grid f JOIN tot USING (label) JOIN nc USING (label), n, v"""
+POLARITY_AUC_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+{_q.POLAR.strip()},
+labelled AS (
+    SELECT c.id, c.words AS toks,
+           CASE WHEN s.target IS NULL THEN 1
+                WHEN regexp_full_match(trim(s.target, ' '), '[+-]?[0-9]+')
+                THEN TRY_CAST(trim(s.target, ' ') AS INTEGER) END AS label
+    FROM content c JOIN statements s ON s.statement_id = c.id WHERE s.split = 'train'),
+rows_ AS (SELECT id, toks, label FROM labelled WHERE label IN (0, 1)){_q.polarity_cte('rows_')},
+ranked AS (SELECT r.label, rank() OVER (ORDER BY sc.polarity)
+                  + (count(*) OVER (PARTITION BY sc.polarity) - 1) / 2.0 AS rk
+           FROM rows_ r JOIN scores sc USING (id))
+SELECT (sum(CASE WHEN label = 1 THEN rk END) - count_if(label = 1) * (count_if(label = 1) + 1) / 2.0)
+         / (count_if(label = 1) * count_if(label = 0)) AS auc,
+       count_if(label = 1) AS n_pos, count_if(label = 0) AS n_neg
+FROM ranked"""
+CSV_ROUND_TRIP_SQL = "SELECT statement_id, title, text, author, target, split FROM statements"

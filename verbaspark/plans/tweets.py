@@ -25,6 +25,7 @@ from verbaspark.operators.lexicon import token_filter, top_words, with_content_w
 from verbaspark.operators.sentiment import tone, with_polarity
 from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
+from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
 from verbaspark.session import work_dir
 
@@ -239,3 +240,65 @@ def two_corpus_analysis(spark: SparkSession, folder: str) -> DataFrame:
                   "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED)}
     return compare_models(spark, sample.where("train"), sample.where("not train"), estimators,
                           feature_stages=stages)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+_ROW = "SELECT tweet_id, collected_at, campaign, {expr} AS {name} FROM tweets"
+TAG_CAMPAIGN_SQL = ("SELECT tweet_id, collected_at, campaign, "
+                    "CASE campaign WHEN 'maple' THEN 0 WHEN 'cedar' THEN 1 END AS label FROM tweets")
+STRIP_URLS_SQL = _ROW.format(expr=f"regexp_replace(tweet, 'http[^{_q.ASCII_SPACE}]+', '', 'g')", name="text")
+PUNCT_TO_SPACE_SQL = _ROW.format(expr=f"regexp_replace(tweet, '{_q.PUNCT}', ' ', 'g')", name="text")
+KEEP_ALNUM_SQL = _ROW.format(expr=f"regexp_replace(tweet, '[^{_q.ASCII_SPACE}a-zA-Z0-9]', '', 'g')", name="text")
+STRIP_DIGITS_SQL = _ROW.format(expr="regexp_replace(tweet, '[0-9]', '', 'g')", name="text")
+LOWER_SPLIT_SQL = _ROW.format(expr=_q.lower_split("tweet"), name="tokens")
+MIN_TOKEN_LENGTH_SQL = _ROW.format(expr=f"list_filter({_q.lower_split('tweet')}, lambda t: length(t) >= 4)",
+                                   name="tokens")
+REMOVE_STOPWORDS_SQL = (
+    f"SELECT tweet_id, collected_at, campaign, list_filter({_q.lower_split('tweet')}, "
+    f"lambda t: NOT list_contains(stop.words, t)) AS tokens "
+    f"FROM tweets, (SELECT list(word) AS words FROM stop_words) AS stop")
+SAMPLE_SQL = (f"SELECT tweet_id, campaign, collected_at FROM tweets "
+              f"WHERE {_q.unit_hash('tweet_id', 'sample')} < 0.2")
+CURATE_LATEST_SQL = """
+SELECT tweet_id, campaign, created_at, collected_at, tweet, likes, retweet_count, source, user_id,
+       user_handle, user_followers, user_location, lang
+FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id, campaign ORDER BY collected_at DESC) AS rn FROM tweets)
+WHERE rn = 1"""
+UPSERT_MERGE_SQL = """
+SELECT tweet_id, campaign, collected_at, likes, retweet_count, tweet
+FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id, campaign ORDER BY collected_at DESC) AS rn FROM tweets)
+WHERE rn = 1"""
+STREAM_INGEST_SQL = """
+SELECT DISTINCT tweet_id, campaign, collected_at, created_at, tweet, likes, user_id FROM tweets"""
+_POSTS = f"""
+    posts AS (SELECT tweet_id, campaign, tweet, created_at,
+                     tweet_id::VARCHAR || ':' || campaign AS id
+              FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id, campaign ORDER BY collected_at DESC) AS rn
+                    FROM tweets) WHERE rn = 1){_q.content_words_cte('posts', 'id', 'tweet')}"""
+_POST_SCORES = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()},
+{_POSTS.strip()},
+{_q.POLAR.strip()},
+content_toks AS (SELECT id, words AS toks FROM content){_q.polarity_cte('content_toks')}"""
+POLARITY_SQL = _POST_SCORES + f"""
+SELECT p.tweet_id, p.campaign, s.polarity, {_q.tone('s.polarity')} AS tone
+FROM posts p JOIN scores s ON p.id = s.id"""
+CAMPAIGN_TONE_COUNTS_SQL = _POST_SCORES + f"""
+SELECT p.campaign, {_q.tone('s.polarity')} AS tone, count(*) AS posts
+FROM posts p JOIN scores s ON p.id = s.id GROUP BY 1, 2"""
+DAILY_CAMPAIGN_SENTIMENT_SQL = _POST_SCORES + """
+SELECT CAST(p.created_at AS DATE) AS day, p.campaign, count(*) AS posts, count(s.polarity) AS scored,
+       avg(s.polarity) AS mean_polarity
+FROM posts p LEFT JOIN scores s ON p.id = s.id GROUP BY 1, 2"""
+TOP_CONTENT_WORDS_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()},
+{_POSTS.strip()},
+counts AS (SELECT p.campaign, w AS word, count(*) AS occurrences
+           FROM content c JOIN posts p ON p.id = c.id, unnest(c.words) AS u(w) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY occurrences DESC, word) AS rank FROM counts)
+SELECT campaign, rank::INTEGER AS rank, word, occurrences FROM ranked WHERE rank <= 20"""
+APPROX_DISTINCT_USERS_SQL = """
+SELECT CAST(created_at AS DATE) AS day, campaign, count(DISTINCT user_id) AS users,
+       count(DISTINCT tweet_id) AS posts
+FROM tweets GROUP BY 1, 2"""
