@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verbaspark.operators.evaluate import roc_auc
+from verbaspark.operators.evaluate import auc_value
 
 AUC_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -38,18 +38,22 @@ def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
     cached so that every model reads the same features without recomputing
     the text work.  Returns one row per model: (model, auc, n_train, n_test).
     """
-    if feature_stages:
-        features = Pipeline(stages=feature_stages).fit(train)
-        train, test = features.transform(train), features.transform(test)
-    train = train.persist()
-    test = test.persist()
+    raw_train = train.persist()
+    try:
+        if feature_stages:
+            features = Pipeline(stages=feature_stages).fit(raw_train)
+            train, test = features.transform(raw_train), features.transform(test)
+        train = train.persist()
+        test = test.persist()
+    finally:
+        raw_train.unpersist()
     try:
         n_train, n_test = train.count(), test.count()
         rows = []
         for name, est in estimators.items():
             scored = est.fit(train).transform(test)
-            auc = roc_auc(scored, probability_of_one(), label).first()
-            rows.append((name, auc.auc, n_train, n_test))
+            auc, _, _ = auc_value(scored, probability_of_one(), label)
+            rows.append((name, auc, n_train, n_test))
     finally:
         train.unpersist()
         test.unpersist()

@@ -14,6 +14,34 @@ from pyspark.sql import functions as F
 HASH_BUCKETS = 262_144
 
 
+def bucket_tokens(tokens: str, out: str, buckets: int = HASH_BUCKETS):
+    """A pipeline stage replacing each token by its hash bucket id (as text).
+
+    The bucket is ``pmod(hash(term), buckets)`` -- the same one
+    ``hashed_term_counts`` reports.
+    """
+    from pyspark.ml.feature import SQLTransformer
+    return SQLTransformer(statement=(
+        f"SELECT *, transform(`{tokens}`, t -> CAST(pmod(hash(t), {int(buckets)}) AS STRING)) AS `{out}` "
+        f"FROM __THIS__"))
+
+
+def hashed_tfidf_stages(tokens: str, out: str = "features", buckets: int = HASH_BUCKETS,
+                        min_doc_freq: int = 3) -> list:
+    """Hashed term counts times IDF, stored compactly.
+
+    Tokens are hashed into ``buckets`` buckets; only the buckets that occur in
+    the rows the stages are fitted on become vector columns.  A bucket absent
+    from those rows has document frequency 0 and so IDF weight 0 there, so
+    leaving it out loses nothing -- but it keeps tree learners from expanding
+    every row to a dense array of all ``buckets`` features.
+    """
+    from pyspark.ml.feature import CountVectorizer, IDF
+    return [bucket_tokens(tokens, "_buckets", buckets),
+            CountVectorizer(inputCol="_buckets", outputCol="_bucket_tf", vocabSize=buckets),
+            IDF(inputCol="_bucket_tf", outputCol=out, minDocFreq=min_doc_freq)]
+
+
 def term_counts(docs: DataFrame, key: str, tokens: str) -> DataFrame:
     """(key, term, count): occurrences of each term in each document."""
     return (docs.select(key, F.explode(tokens).alias("term"))

@@ -10,8 +10,26 @@ from verbaspark.operators.sentiment import PolarityLexicon
 from verbaspark.sources.tables import read_table
 
 
+TEXT_TABLES = ("tweets", "labelled_posts", "statements", "articles")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer partitions.
+
+    A small Parquet file of long texts can be a single row group, read by one
+    task; cleaning is CPU-bound, so such input is dealt round-robin to
+    ``defaultParallelism`` partitions first.  Large inputs already scan as
+    many partitions and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    df = read_table(spark, folder, name)
+    return spread(df) if name in TEXT_TABLES else df
 
 
 # Word lists are fixed reference tables: each is loaded (and size-checked)

@@ -18,7 +18,7 @@ from verbaspark.functions.stemming import porter_stem, porter_stem_tokens
 from verbaspark.functions.text import (is_blank, keep_alnum, lower_split, normalize_space,
                                        punct_to_space, strip_digits, strip_tags, strip_urls)
 from verbaspark.operators.classify import AUC_SCHEMA, compare_models, probability_of_one
-from verbaspark.operators.evaluate import roc_auc
+from verbaspark.operators.evaluate import auc_value
 from verbaspark.operators.lexicon import token_filter
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import binary_target, table, word_list
@@ -169,7 +169,7 @@ def tweet_classification(spark: SparkSession, folder: str) -> DataFrame:
             decoded = IndexToString(inputCol="prediction", outputCol="predicted_target", labels=labels)
             decoded.transform(scored).select("post_id", "label_text", "predicted_target") \
                 .write.mode("overwrite").parquet(f"{out}/predictions/{name}")
-            auc = roc_auc(scored, probability_of_one(), "label").first().auc
+            auc, _, _ = auc_value(scored, probability_of_one(), "label")
             result.append((name, auc, n_train, n_test))
     finally:
         ftrain.unpersist()

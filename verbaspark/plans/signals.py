@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import train_part
 from verbaspark.operators.classify import compare_models
-from verbaspark.operators.evaluate import roc_auc
+from verbaspark.operators.evaluate import auc_value
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import table
 from verbaspark.session import work_dir
@@ -132,12 +132,12 @@ def signals_assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 def signals_feature_auc(spark: SparkSession, folder: str) -> DataFrame:
     """How well each raw axis alone ranks valid readings by class (no split)."""
     valid = valid_signals(table(spark, folder, "signals")).select(*AXES, "class")
-    parts = [roc_auc(valid, axis, "class").select(F.lit(axis).alias("feature"), "auc", "n_pos", "n_neg")
-             for axis in AXES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    valid = valid.persist()
+    try:
+        rows = [(axis, *auc_value(valid, axis, "class")) for axis in AXES]
+    finally:
+        valid.unpersist()
+    return spark.createDataFrame(rows, "feature string, auc double, n_pos bigint, n_neg bigint")
 
 
 def signals_approx_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

@@ -11,7 +11,6 @@ or verb tag.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,8 @@ from verbaspark.functions.hashing import train_part
 from verbaspark.functions.text import basic_tokens, digits_to_space, join_tokens, normalize_space
 from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
-from verbaspark.operators.features import (HASH_BUCKETS, hashed_term_counts, naive_bayes_table,
-                                           term_idf, vocabulary)
+from verbaspark.operators.features import (HASH_BUCKETS, hashed_term_counts, hashed_tfidf_stages,
+                                           naive_bayes_table, term_idf, vocabulary)
 from verbaspark.operators.lexicon import token_filter, with_content_words
 from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
@@ -72,8 +71,8 @@ def labelled_documents(spark: SparkSession, folder: str, label_counts_dir: str |
 
 
 def tfidf_stages(buckets: int = HASH_BUCKETS) -> list:
-    return [HashingTF(inputCol="words", outputCol="tf", numFeatures=buckets),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=MIN_DOC_FREQ)]
+    """Content-word counts in hashed buckets times IDF fitted on training rows."""
+    return hashed_tfidf_stages("words", "features", buckets, MIN_DOC_FREQ)
 
 
 def text_models(which: tuple[str, ...]):
