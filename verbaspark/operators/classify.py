@@ -31,17 +31,23 @@ def fit_and_score(train: DataFrame, test: DataFrame, stages: list) -> tuple[Pipe
 
 def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
                    estimators: dict[str, Estimator], label: str = "label",
-                   feature_stages: list | None = None) -> DataFrame:
+                   feature_stages: list | None = None, fit_features=None) -> DataFrame:
     """Fit each estimator on ``train`` and report its AUC on ``test``.
 
     Feature stages are fitted once, on training rows only, and their output is
     cached so that every model reads the same features without recomputing
-    the text work.  Returns one row per model: (model, auc, n_train, n_test).
+    the text work.  ``fit_features`` may instead be a function fitting a
+    feature model on the training rows.  Returns one row per model:
+    (model, auc, n_train, n_test).
     """
     raw_train = train.persist()
     try:
-        if feature_stages:
+        features = None
+        if fit_features is not None:
+            features = fit_features(raw_train)
+        elif feature_stages:
             features = Pipeline(stages=feature_stages).fit(raw_train)
+        if features is not None:
             train, test = features.transform(raw_train), features.transform(test)
         train = train.persist()
         test = test.persist()

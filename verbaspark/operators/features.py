@@ -26,20 +26,27 @@ def bucket_tokens(tokens: str, out: str, buckets: int = HASH_BUCKETS):
         f"FROM __THIS__"))
 
 
-def hashed_tfidf_stages(tokens: str, out: str = "features", buckets: int = HASH_BUCKETS,
-                        min_doc_freq: int = 3) -> list:
-    """Hashed term counts times IDF, stored compactly.
+def fit_hashed_tfidf(train: DataFrame, tokens: str, out: str = "features", buckets: int = HASH_BUCKETS,
+                     min_doc_freq: int = 3):
+    """Hashed term counts times IDF, fitted on ``train`` and stored compactly.
 
     Tokens are hashed into ``buckets`` buckets; only the buckets that occur in
-    the rows the stages are fitted on become vector columns.  A bucket absent
-    from those rows has document frequency 0 and so IDF weight 0 there, so
-    leaving it out loses nothing -- but it keeps tree learners from expanding
-    every row to a dense array of all ``buckets`` features.
+    the training rows become vector columns, ordered by bucket id so the
+    layout is the same on every run.  A bucket absent from training has
+    document frequency 0 and so IDF weight 0, so leaving it out loses nothing
+    -- but it keeps tree learners from expanding every row to a dense array of
+    all ``buckets`` features.  The list of active buckets has at most
+    ``buckets`` entries, a bound fixed in advance, so it may be collected.
     """
-    from pyspark.ml.feature import CountVectorizer, IDF
-    return [bucket_tokens(tokens, "_buckets", buckets),
-            CountVectorizer(inputCol="_buckets", outputCol="_bucket_tf", vocabSize=buckets),
-            IDF(inputCol="_bucket_tf", outputCol=out, minDocFreq=min_doc_freq)]
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import CountVectorizerModel, IDF
+    bucketer = bucket_tokens(tokens, "_buckets", buckets)
+    bucketed = bucketer.transform(train)
+    active = sorted(int(r[0]) for r in bucketed.select(F.explode("_buckets")).distinct().collect())
+    counter = CountVectorizerModel.from_vocabulary([str(b) for b in active] or ["-1"], inputCol="_buckets",
+                                                   outputCol="_bucket_tf")
+    idf = IDF(inputCol="_bucket_tf", outputCol=out, minDocFreq=min_doc_freq).fit(counter.transform(bucketed))
+    return PipelineModel(stages=[bucketer, counter, idf])
 
 
 def term_counts(docs: DataFrame, key: str, tokens: str) -> DataFrame:

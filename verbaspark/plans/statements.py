@@ -18,7 +18,7 @@ from verbaspark.functions.hashing import train_part
 from verbaspark.functions.text import basic_tokens, digits_to_space, join_tokens, normalize_space
 from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
-from verbaspark.operators.features import (HASH_BUCKETS, hashed_term_counts, hashed_tfidf_stages,
+from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashed_term_counts,
                                            naive_bayes_table, term_idf, vocabulary)
 from verbaspark.operators.lexicon import token_filter, with_content_words
 from verbaspark.operators.sentiment import with_polarity
@@ -70,9 +70,9 @@ def labelled_documents(spark: SparkSession, folder: str, label_counts_dir: str |
             .withColumn("train", train_part(F.col("statement_id"), TRAIN_FRACTION)))
 
 
-def tfidf_stages(buckets: int = HASH_BUCKETS) -> list:
-    """Content-word counts in hashed buckets times IDF fitted on training rows."""
-    return hashed_tfidf_stages("words", "features", buckets, MIN_DOC_FREQ)
+def fit_tfidf(train: DataFrame):
+    """Content-word counts in hashed buckets times IDF, fitted on training rows."""
+    return fit_hashed_tfidf(train, "words", "features", HASH_BUCKETS, MIN_DOC_FREQ)
 
 
 def text_models(which: tuple[str, ...]):
@@ -88,7 +88,7 @@ def classify_statements(spark: SparkSession, folder: str, which: tuple[str, ...]
                         label_counts_dir: str | None = None) -> DataFrame:
     docs = labelled_documents(spark, folder, label_counts_dir).select("statement_id", "words", "label", "train")
     return compare_models(spark, docs.where("train"), docs.where("not train"), text_models(which),
-                          feature_stages=tfidf_stages())
+                          fit_features=fit_tfidf)
 
 
 # -- registered jobs ---------------------------------------------------------
@@ -193,12 +193,17 @@ def statements_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, f"{out}/csv", STATEMENTS_SCHEMA)
 
 
-def statements_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out naive Bayes probabilities per statement, for inspection."""
-    from verbaspark.operators.classify import fit_and_score
+def statements_held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out naive Bayes probability of authenticity per labelled statement.
+
+    Uses the rows, labels, split and features of the authenticity classifier;
+    one row per test statement: (statement_id, label, probability).
+    """
     docs = labelled_documents(spark, folder)
-    _, scored = fit_and_score(docs.where("train"), docs.where("not train"),
-                              [*tfidf_stages(), NaiveBayes(smoothing=1.0)])
+    train = docs.where("train")
+    features = fit_tfidf(train)
+    model = NaiveBayes(smoothing=1.0).fit(features.transform(train))
+    scored = model.transform(features.transform(docs.where("not train")))
     return scored.select("statement_id", "label", probability_of_one().alias("probability"))
 
 

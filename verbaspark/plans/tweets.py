@@ -19,7 +19,7 @@ from verbaspark.functions.hashing import composite_key, in_sample, train_part
 from verbaspark.functions.text import (basic_tokens, keep_alnum, lower_split, min_length,
                                        plain_tokenize, punct_to_space, strip_digits, strip_urls)
 from verbaspark.operators.classify import compare_models
-from verbaspark.operators.features import HASH_BUCKETS, hashed_tfidf_stages
+from verbaspark.operators.features import HASH_BUCKETS, fit_hashed_tfidf
 from verbaspark.operators.curate import latest_per_key, upsert_latest, write_table
 from verbaspark.operators.lexicon import token_filter, top_words, with_content_words
 from verbaspark.operators.sentiment import tone, with_polarity
@@ -234,11 +234,10 @@ def two_corpus_analysis(spark: SparkSession, folder: str) -> DataFrame:
         "train", train_part(composite_key(*[F.col(c) for c in POST_KEY]), TRAIN_FRACTION))
     sample = sample.select(*POST_KEY, "words", "label", "train")
     _topics_for(spark, sample.select(*POST_KEY, "words"), 6).write.mode("overwrite").parquet(f"{out}/topics")
-    stages = hashed_tfidf_stages("words", "features", HASH_BUCKETS, 3)
     estimators = {"naive_bayes": NaiveBayes(smoothing=1.0),
                   "random_forest": RandomForestClassifier(numTrees=20, maxDepth=5, seed=SEED)}
     return compare_models(spark, sample.where("train"), sample.where("not train"), estimators,
-                          feature_stages=stages)
+                          fit_features=lambda train: fit_hashed_tfidf(train, "words", "features", HASH_BUCKETS, 3))
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------
