@@ -55,9 +55,9 @@ def campaign_label(campaign: F.Column) -> F.Column:
 
 def distinct_posts(df: DataFrame) -> DataFrame:
     """One row per (tweet_id, campaign) with the text and times of its newest version."""
-    return (df.groupBy(*POST_KEY).agg(F.max_by(F.struct("tweet", "created_at", "user_id"),
+    return (df.groupBy(*POST_KEY).agg(F.max_by(F.struct("tweet", "created_at"),
                                                F.col("collected_at")).alias("v"))
-            .select(*POST_KEY, "v.tweet", "v.created_at", "v.user_id"))
+            .select(*POST_KEY, "v.tweet", "v.created_at"))
 
 
 def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
