@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verbaspark.session import checkpoint_root
+
 HASH_BUCKETS = 262_144
 
 
@@ -98,24 +100,39 @@ def naive_bayes_table(train_docs: DataFrame, key: str, tokens: str, label: str,
     log_prior, log_weight) for every class and training term.
     """
     docs = train_docs.select(key, tokens, F.col(label).cast("int").alias("label")).persist()
-    idf = term_idf(docs, key, tokens, min_doc_freq).select("term", "idf").persist()
-    weights = (term_counts(docs, key, tokens).join(docs.select(key, "label"), key)
-               .join(idf, "term")
-               .groupBy("label", "term").agg(F.sum(F.col("count") * F.col("idf")).alias("t_cw")))
-    n_terms = idf.count()
-    n_docs = docs.count()
-    class_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    class_tot = weights.groupBy("label").agg(F.sum("t_cw").alias("t_c"))
-    k = len(labels)
-    label_arr = F.array(*[F.lit(v) for v in labels])
-    grid = idf.select("term", F.explode(label_arr).alias("label"))
-    out = (grid.join(weights, ["label", "term"], "left")
-           .join(F.broadcast(class_docs), "label", "left")
-           .join(F.broadcast(class_tot), "label", "left"))
-    t_cw = F.coalesce(F.col("t_cw"), F.lit(0.0))
-    t_c = F.coalesce(F.col("t_c"), F.lit(0.0))
-    n_c = F.coalesce(F.col("n_c"), F.lit(0))
-    return out.select(
-        "label", "term",
-        F.log((n_c + smoothing) / F.lit(n_docs + k * smoothing)).alias("log_prior"),
-        F.log((t_cw + smoothing) / (t_c + F.lit(n_terms * smoothing))).alias("log_weight"))
+    idf = None
+    try:
+        n_docs = docs.count()
+        # (document, label, term) counts: the label rides along, so no join back to the documents
+        counts = (docs.select(key, "label", F.explode(tokens).alias("term"))
+                  .groupBy(key, "label", "term").agg(F.count(F.lit(1)).alias("count")))
+        df_counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+        idf_expr = F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))
+        idf = df_counts.select("term", F.when(F.col("doc_freq") >= min_doc_freq, idf_expr)
+                               .otherwise(F.lit(0.0)).alias("idf")).persist()
+        n_terms = idf.count()
+        weights = (counts.join(idf, "term").groupBy("label", "term")
+                   .agg(F.sum(F.col("count") * F.col("idf")).alias("t_cw")))
+        class_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+        class_tot = weights.groupBy("label").agg(F.sum("t_cw").alias("t_c"))
+        k = len(labels)
+        label_arr = F.array(*[F.lit(v) for v in labels])
+        grid = idf.select("term", F.explode(label_arr).alias("label"))
+        out = (grid.join(weights, ["label", "term"], "left")
+               .join(F.broadcast(class_docs), "label", "left")
+               .join(F.broadcast(class_tot), "label", "left"))
+        t_cw = F.coalesce(F.col("t_cw"), F.lit(0.0))
+        t_c = F.coalesce(F.col("t_c"), F.lit(0.0))
+        n_c = F.coalesce(F.col("n_c"), F.lit(0))
+        result = out.select(
+            "label", "term",
+            F.log((n_c + smoothing) / F.lit(n_docs + k * smoothing)).alias("log_prior"),
+            F.log((t_cw + smoothing) / (t_c + F.lit(n_terms * smoothing))).alias("log_weight"))
+        # cut the lineage in the shared checkpoint folder so the cached inputs can be released
+        checkpoint_root(train_docs.sparkSession)
+        result = result.checkpoint()
+    finally:
+        docs.unpersist()
+        if idf is not None:
+            idf.unpersist()
+    return result
