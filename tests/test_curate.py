@@ -30,3 +30,11 @@ def test_upsert_keeps_newest_and_is_idempotent(spark):
         upsert_latest(spark, f"{root}/t", rows(spark, later), ["id", "c"], "v", "day", f"{root}/s{n}")
         got = {r.id: r.likes for r in spark.read.parquet(f"{root}/t").collect()}
         assert got == {1: 9, 2: 3, 3: 4}
+
+
+def test_curated_articles_rerun_replaces_the_same_table(spark):
+    from tests.conftest import data_dir
+    from verbaspark.plans.articles import articles_curate
+    first = sorted(articles_curate(spark, data_dir("odd")).collect())
+    again = sorted(articles_curate(spark, data_dir("odd")).collect())
+    assert first == again and len(first) == len({r.article_id for r in first})

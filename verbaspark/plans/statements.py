@@ -298,4 +298,11 @@ SELECT (sum(CASE WHEN label = 1 THEN rk END) - count_if(label = 1) * (count_if(l
          / (count_if(label = 1) * count_if(label = 0)) AS auc,
        count_if(label = 1) AS n_pos, count_if(label = 0) AS n_neg
 FROM ranked"""
+VOCABULARY_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+stats AS (SELECT term, count(*) AS corpus_count, count(DISTINCT id) AS doc_count
+          FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY term)
+SELECT term, corpus_count, doc_count,
+       (row_number() OVER (ORDER BY corpus_count DESC, term) - 1)::INTEGER AS term_index
+FROM stats QUALIFY term_index < 262144"""
 CSV_ROUND_TRIP_SQL = "SELECT statement_id, title, text, author, target, split FROM statements"

@@ -27,7 +27,7 @@ from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
-from verbaspark.session import work_dir
+from verbaspark.session import table_dir, work_dir
 
 POST_KEY = ["tweet_id", "campaign"]
 CAMPAIGN_LABELS = {"maple": 0, "cedar": 1}
@@ -131,7 +131,7 @@ def tweets_sample(spark: SparkSession, folder: str) -> DataFrame:
 def tweets_curate_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table: the newest collected version of each post, written and read back."""
     t = tweets(spark, folder)
-    out = work_dir(spark, "tweets_curate_latest")
+    out = table_dir(spark, "tweets_curated", folder)
     curated = latest_per_key(t, POST_KEY, "collected_at")
     write_table(curated.withColumn("created_day", F.to_date("created_at")), out, "created_day")
     cols = ["tweet_id", "campaign", "created_at", "collected_at", "tweet", "likes", "retweet_count",
@@ -296,7 +296,10 @@ counts AS (SELECT p.campaign, w AS word, count(*) AS occurrences
            FROM content c JOIN posts p ON p.id = c.id, unnest(c.words) AS u(w) GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY occurrences DESC, word) AS rank FROM counts)
 SELECT campaign, rank::INTEGER AS rank, word, occurrences FROM ranked WHERE rank <= 20"""
-APPROX_DISTINCT_USERS_SQL = """
-SELECT CAST(created_at AS DATE) AS day, campaign, count(DISTINCT user_id) AS users,
-       count(DISTINCT tweet_id) AS posts
-FROM tweets GROUP BY 1, 2"""
+APPROX_TOP_TERMS_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()},
+{_POSTS.strip()},
+counts AS (SELECT p.campaign, w AS word, count(*) AS est_count
+           FROM content c JOIN posts p ON p.id = c.id, unnest(c.words) AS u(w) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY est_count DESC, word) AS rn FROM counts)
+SELECT campaign, word, est_count FROM ranked WHERE rn <= 50"""

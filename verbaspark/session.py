@@ -65,6 +65,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     return "/".join([root, *segs])
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder for a curated table built from ``source``.
+
+    Rerunning a job on the same input writes to the same folder, so its
+    overwrite replaces the same partitions; another input gets another folder.
+    """
+    import hashlib
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, "tables", name, tag, fresh=False)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths can be used by os calls."""
     if path.startswith("file:"):
