@@ -71,3 +71,34 @@ def test_top_words_is_exact_per_group_with_ties(spark):
         want = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:5]
         mine = sorted([r for r in got if r.g == g], key=lambda r: r["rank"])
         assert [(r.word, r.n) for r in mine] == [(w, n) for _, w, n in want]
+
+
+def test_content_words_by_join_equals_inline(spark):
+    from tests.conftest import data_dir
+    from verbaspark.operators.lexicon import content_words_by_join
+    from verbaspark.plans.common import content_lexicon, table
+    folder = data_dir("odd")
+    st = table(spark, folder, "statements").where(F.col("text").isNotNull()).select("statement_id", "text")
+    st = st.withColumn("toks", basic_tokens(F.col("text")))
+    inline = collect(with_content_words(st, "toks", content_lexicon(spark, folder), "w").withColumnRenamed(
+        "statement_id", "id"), "w")
+    joined = collect(content_words_by_join(st, "statement_id", "toks", "w", table(spark, folder, "stop_words"),
+                                           table(spark, folder, "english_words"),
+                                           table(spark, folder, "tagged_words")).withColumnRenamed(
+        "statement_id", "id"), "w")
+    assert inline == joined and any(v for v in inline.values())
+
+
+def test_filters_return_subsequences(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(["a", "bb", "ccc", "dddd", "é", ""]), max_size=8), min_size=1,
+                    max_size=5))
+    def check(token_lists):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(token_lists)], "id int, t array<string>")
+        out = collect(token_filter(df, "t", "k", keep=[["a", "dddd", "é"]], drop=[["é"]], min_chars=1), "k")
+        for i, toks in enumerate(token_lists):
+            assert out[i] == [t for t in toks if t in ("a", "dddd")]
+    check()

@@ -154,7 +154,7 @@ def tweet_classification(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "tweet_classification")
     labelled_posts(spark, folder).where(F.col("split") == "train").groupBy("target").count() \
         .write.mode("overwrite").parquet(f"{out}/target_counts")
-    rows = tree_rows(spark, folder)
+    rows = tree_rows(spark, folder).persist()
     train, test = rows.where("train"), rows.where("not train")
     features = Pipeline(stages=tree_feature_stages()).fit(train)
     labels = features.stages[0].labels
@@ -174,6 +174,7 @@ def tweet_classification(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         ftrain.unpersist()
         ftest.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(result, AUC_SCHEMA)
 
 
@@ -183,8 +184,9 @@ def labelled_posts_score_test(spark: SparkSession, folder: str) -> DataFrame:
     The fitted pipeline is saved and loaded back, then the scores are written.
     """
     out = work_dir(spark, "labelled_posts_score_test")
-    rows = tree_rows(spark, folder)
+    rows = tree_rows(spark, folder).persist()
     model = Pipeline(stages=[*tree_feature_stages(), forest()]).fit(rows)
+    rows.unpersist()
     model.write().overwrite().save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
     test = labelled_posts(spark, folder).where((F.col("split") == "test") & F.col("text").isNotNull())
@@ -203,8 +205,9 @@ def posts_tf_category_index(spark: SparkSession, folder: str) -> DataFrame:
     on the training rows), how many values it has, and the values in category
     order (0.0 first, then ascending).
     """
-    rows = tree_rows(spark, folder).where("train")
+    rows = tree_rows(spark, folder).where("train").persist()
     features = Pipeline(stages=tree_feature_stages()).fit(rows)
+    rows.unpersist()
     maps = features.stages[-1].categoryMaps
     data = []
     for f in range(TF_BUCKETS):
