@@ -70,7 +70,7 @@ def plain_tokenize(text: Column) -> Column:
 
     Empty tokens between separators and before a leading separator stay,
     trailing empty tokens are dropped, ``''`` gives ``['']`` and a text made
-    only of whitespace gives ``[]`` (Java's ``String.split`` contract).
+    only of whitespace gives ``[]`` (the rule of Java's ``String.split``).
     """
     lowered = F.lower(text)
     stripped = F.regexp_replace(lowered, r"\s+$", "")
