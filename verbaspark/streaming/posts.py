@@ -11,9 +11,9 @@ from verbaspark.operators.sentiment import PolarityLexicon, tone, with_polarity
 from verbaspark.sources.tables import TWEETS_SCHEMA
 from verbaspark.streaming.common import batch_path, file_stream, run_available
 
-# Posts are collected up to about twelve days after they are written; windows
-# stay open this long so that late first collections still count.
-DEFAULT_LATENESS = "14 days"
+# A post first collected up to this long after it was written still counts in
+# its window; later re-collections of a counted post never count again.
+DEFAULT_LATENESS = "10 days"
 
 
 def ingest_posts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
