@@ -97,7 +97,9 @@ def signal_classification(spark: SparkSession, folder: str) -> DataFrame:
     signals = table(spark, folder, "signals")
     out = work_dir(spark, "signal_classification")
     signals.groupBy("class").count().write.mode("overwrite").parquet(f"{out}/class_counts")
-    judged = write_validation(signals, out)
+    judged = signals.withColumn("status", signal_status(signals))
+    # only the failing rows are set aside; valid rows go straight to training
+    judged.where(F.col("status") != STATUS_VALID).write.mode("overwrite").parquet(f"{out}/quarantine")
     judged.groupBy("status").count().write.mode("overwrite").parquet(f"{out}/status_counts")
     return classify_signals(spark, signals, ("logistic_regression", "decision_tree", "gradient_boosted_trees"))
 
