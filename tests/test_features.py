@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from verbaspark.operators.features import hashed_term_counts, naive_bayes_table, term_idf, vocabulary
 

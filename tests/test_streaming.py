@@ -2,13 +2,9 @@
 
 import datetime as dt
 import glob
-import math
 import os
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from verbaspark.operators.lexicon import ContentLexicon
 from verbaspark.operators.sentiment import PolarityLexicon
 from verbaspark.sources.tables import SIGNALS_SCHEMA, TWEETS_SCHEMA

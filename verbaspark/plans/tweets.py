@@ -23,7 +23,7 @@ from verbaspark.operators.features import HASH_BUCKETS, fit_hashed_tfidf
 from verbaspark.operators.curate import latest_per_key, upsert_latest, write_table
 from verbaspark.operators.lexicon import token_filter, top_words, with_content_words
 from verbaspark.operators.sentiment import tone, with_polarity
-from verbaspark.operators.sketches import approx_distinct, heavy_hitters
+from verbaspark.operators.sketches import heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
