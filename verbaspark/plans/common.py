@@ -21,10 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
     ``defaultParallelism`` partitions first.  Large inputs already scan as
     many partitions and are left untouched (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (e.g. Spark Connect) keep the scan's layout
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
