@@ -19,7 +19,7 @@ from verbaspark.functions.text import basic_tokens, digits_to_space, join_tokens
 from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
 from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashed_term_counts,
-                                           naive_bayes_table, term_idf, vocabulary)
+                                           naive_bayes_table, term_counts, term_idf, vocabulary)
 from verbaspark.operators.lexicon import token_filter, with_content_words
 from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
@@ -156,6 +156,19 @@ def statements_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary(docs, "statement_id", "words").select("term", "corpus_count", "doc_count", "term_index")
 
 
+def statements_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement's content-word counts over the learned vocabulary.
+
+    One row per (statement_id, term) with the term's vocabulary index: the
+    sparse count vector that topic models are fitted on, in table form.  The
+    vocabulary has at most 262,144 terms, so the join broadcasts a bounded side.
+    """
+    docs = content_documents(spark, folder)
+    vocab = vocabulary(docs, "statement_id", "words").select("term", "term_index")
+    counts = term_counts(docs, "statement_id", "words")
+    return counts.join(F.broadcast(vocab), "term").select("statement_id", "term_index", "term", "count")
+
+
 def statements_term_idf(spark: SparkSession, folder: str) -> DataFrame:
     docs = content_documents(spark, folder)
     return term_idf(docs, "statement_id", "words", MIN_DOC_FREQ)
@@ -305,4 +318,11 @@ stats AS (SELECT term, count(*) AS corpus_count, count(DISTINCT id) AS doc_count
 SELECT term, corpus_count, doc_count,
        (row_number() OVER (ORDER BY corpus_count DESC, term) - 1)::INTEGER AS term_index
 FROM stats QUALIFY term_index < 262144"""
+TERM_COUNTS_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+stats AS (SELECT term, count(*) AS corpus_count FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY term),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY corpus_count DESC, term) - 1)::INTEGER AS term_index
+          FROM stats QUALIFY term_index < 262144),
+counts AS (SELECT id, term, count(*) AS count FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY id, term)
+SELECT c.id AS statement_id, v.term_index, c.term, c.count FROM counts c JOIN vocab v USING (term)"""
 CSV_ROUND_TRIP_SQL = "SELECT statement_id, title, text, author, target, split FROM statements"
