@@ -27,17 +27,17 @@ def test_weights_epochs_and_full_supply(spark):
 
 
 def test_leaves_meet_their_budgets_with_prefixes_of_epochs(spark):
-    rows = [(i, "w " * (1 + i % 5), "d", "en", "big" if i % 10 else "small") for i in range(3000)]
+    rows = [(i, "w " * (1 + i % 5), "d", "en", "big" if i % 3 else "small") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
-    mixed = mix(docs, total_share=0.6, seed=3).withColumn("n", F.size(F.split(F.trim("text"), " ")))
+    mixed = mix(docs, total_share=1.2, seed=3).withColumn("n", F.size(F.split(F.trim("text"), " ")))
     total = sum(1 + i % 5 for i in range(3000))
     for source in ("big", "small"):
         got = mixed.where(F.col("source") == source)
-        assert 0 <= got.agg(F.sum("n")).first()[0] - 0.3 * total <= 5
+        assert 0 <= got.agg(F.sum("n")).first()[0] - 0.6 * total <= 5
         assert got.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
     small = {r.epoch: r["count"] for r in mixed.where("source = 'small'").groupBy("epoch").count().collect()}
-    assert small[0] == small[1] == small[2] == 300 and sorted(small) == [0, 1, 2, 3][:len(small)]
-    again = mix(docs.repartition(7), total_share=0.6, seed=3)
+    assert small[0] == 1000 and 700 < small[1] < 900 and len(small) == 2
+    again = mix(docs.repartition(7), total_share=1.2, seed=3)
     assert sorted(map(tuple, again.select("doc_id", "epoch").collect())) == sorted(map(tuple, mixed.select("doc_id", "epoch").collect()))
 
 
