@@ -38,3 +38,11 @@ def test_curated_articles_rerun_replaces_the_same_table(spark):
     first = sorted(articles_curate(spark, data_dir("odd")).collect())
     again = sorted(articles_curate(spark, data_dir("odd")).collect())
     assert first == again and len(first) == len({r.article_id for r in first})
+
+
+def test_a_rerun_leaves_exactly_the_rows_of_its_input(spark):
+    path = tempfile.mkdtemp(prefix="curate-") + "/t"
+    data = [(i, "a", T0, 1, (T0 + dt.timedelta(days=i)).date()) for i in range(4)]
+    for part in (data, data[:2]):
+        write_table(rows(spark, part), path, "day", whole=True)
+        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [r[0] for r in part]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from verbaspark.functions.text import basic_tokens
-from verbaspark.operators.lexicon import (ContentLexicon, filter_tokens, filter_tokens_by_join, token_filter,
+from verbaspark.operators.lexicon import (ContentLexicon, bounded_words, token_filter,
                                           top_words, with_content_words, word_pos_tags)
 
 DOCS = [(1, ["the", "cat", "the", "cat"]), (2, ["cat", "zzq", "cat"]), (3, []), (4, None), (5, ["zzq"])]
@@ -32,16 +32,15 @@ def test_drop_and_keep_lists(spark):
 def test_join_path_equals_inline_path(spark):
     d = docs(spark)
     lexicon = words(spark, ["cat", "cat", "the"])  # a word listed twice changes nothing
-    for keep in (True, False):
-        inline = collect(filter_tokens(d, "t", lexicon, keep=keep))
-        joined = collect(filter_tokens_by_join(d, "id", "t", lexicon, keep=keep))
-        assert inline == joined
+    for lists in ("keep", "drop"):
+        inline = collect(token_filter(d, "t", "t", **{lists: [["cat", "the"]]}))
+        assert collect(token_filter(d, "t", "t", **{lists: [lexicon]})) == inline
 
 
-def test_join_path_used_beyond_the_inline_limit(spark):
-    d = docs(spark)
-    out = collect(filter_tokens(d, "t", words(spark, ["cat", "the", "dog"]), keep=True, key="id", limit=2))
-    assert out == {1: ["the", "cat", "the", "cat"], 2: ["cat", "cat"], 3: [], 4: None, 5: []}
+def test_a_list_beyond_the_limit_stays_a_table(spark):
+    lexicon = words(spark, ["cat", "the", "dog", "dog"])
+    assert bounded_words(lexicon, limit=3) == ["cat", "dog", "the"]
+    assert bounded_words(lexicon, limit=2).count() == 3
 
 
 def test_most_frequent_tag_ties_take_the_first_tag(spark):
@@ -73,20 +72,27 @@ def test_top_words_is_exact_per_group_with_ties(spark):
         assert [(r.word, r.n) for r in mine] == [(w, n) for _, w, n in want]
 
 
-def test_content_words_by_join_equals_inline(spark):
+def test_long_word_lists_give_the_same_rows(spark, monkeypatch):
+    """With lists kept as tables every word-list job returns what it returns with inline lists."""
+    from tests.conftest import data_dir
+    from verbaspark.operators import lexicon, sentiment
+    from verbaspark.plans import articles, labelled_posts, statements, tweets
+    jobs = [statements.statements_pos_filter, statements.statements_dictionary_keep, statements.statements_content_words,
+            labelled_posts.labelled_posts_dictionary_drop, tweets.tweets_remove_stopwords, tweets.tweets_polarity, articles.articles_polarity]
+    rows = lambda: [sorted(map(str, job(spark, data_dir("odd")).collect())) for job in jobs]
+    inline = rows()
+    monkeypatch.setattr(lexicon, "INLINE_LIMIT", 10)
+    monkeypatch.setattr(sentiment, "POLAR_INLINE_LIMIT", 10)
+    for job, short, long in zip(jobs, inline, rows()):
+        assert short == long and short, job.__name__
+
+
+def test_text_is_tokenised_once(spark):
     from tests.conftest import data_dir
-    from verbaspark.operators.lexicon import content_words_by_join
-    from verbaspark.plans.common import content_lexicon, table
-    folder = data_dir("odd")
-    st = table(spark, folder, "statements").where(F.col("text").isNotNull()).select("statement_id", "text")
-    st = st.withColumn("toks", basic_tokens(F.col("text")))
-    inline = collect(with_content_words(st, "toks", content_lexicon(spark, folder), "w").withColumnRenamed(
-        "statement_id", "id"), "w")
-    joined = collect(content_words_by_join(st, "statement_id", "toks", "w", table(spark, folder, "stop_words"),
-                                           table(spark, folder, "english_words"),
-                                           table(spark, folder, "tagged_words")).withColumnRenamed(
-        "statement_id", "id"), "w")
-    assert inline == joined and any(v for v in inline.values())
+    from verbaspark.plans import articles, statements, tweets
+    for job in (statements.statements_content_words, tweets.tweets_polarity, articles.articles_polarity):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1, job.__name__
 
 
 def test_filters_return_subsequences(spark):

@@ -40,10 +40,11 @@ def test_ingest_writes_each_distinct_row_once_across_a_restart(spark):
     b1 = post(2, "cedar", 2, 3, None)
     land(spark, [a1, a1, b1], TWEETS_SCHEMA, landing)
     ingest_posts(spark, landing, table, ckpt)
-    land(spark, [a1, a2, a2, b1], TWEETS_SCHEMA, landing)  # late repeats of earlier deliveries
+    late = post(3, "maple", -40, -30, "first seen long after newer posts")
+    land(spark, [a1, a2, a2, b1, late, late], TWEETS_SCHEMA, landing)  # late repeats of earlier deliveries
     ingest_posts(spark, landing, table, ckpt)
     got = sorted((r.tweet_id, r.campaign, r.collected_at, r.likes) for r in spark.read.parquet(table).collect())
-    assert got == sorted([(1, "maple", a1[2], 0), (1, "maple", a2[2], 5), (2, "cedar", b1[2], 0)])
+    assert got == sorted([(1, "maple", a1[2], 0), (1, "maple", a2[2], 5), (2, "cedar", b1[2], 0), (3, "maple", late[2], 0)])
 
 
 def test_hourly_tone_counts_each_post_once_and_keeps_late_posts(spark):

@@ -51,10 +51,10 @@ def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
             train, test = features.transform(raw_train), features.transform(test)
         train = train.persist()
         test = test.persist()
+        n_train, n_test = train.count(), test.count()  # fills the caches from the raw rows
     finally:
         raw_train.unpersist()
     try:
-        n_train, n_test = train.count(), test.count()
         rows = []
         for name, est in estimators.items():
             scored = est.fit(train).transform(test)

@@ -26,11 +26,11 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write (or rewrite) a table; with ``partition_by`` only the written partitions are replaced."""
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, whole: bool = False) -> None:
+    """Write (or rewrite) a table; with ``partition_by`` only the written partitions are replaced unless ``whole``."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(partition_by)
     writer.parquet(path)
 
 

@@ -64,8 +64,8 @@ def hashed_term_counts(docs: DataFrame, key: str, tokens: str, buckets: int = HA
                          "count")
 
 
-def vocabulary(docs: DataFrame, key: str, tokens: str, max_size: int = HASH_BUCKETS) -> DataFrame:
-    """(term, corpus_count, doc_count, term_index) for the ``max_size`` most frequent terms.
+def vocabulary(docs: DataFrame, key: str, tokens: str, max_size: int | None = HASH_BUCKETS) -> DataFrame:
+    """(term, corpus_count, doc_count, term_index) for the ``max_size`` most frequent terms, or for all.
 
     The cut is a distributed top-k (each partition keeps its best ``max_size``
     terms), so only a bounded number of rows is ever ranked in one place.
@@ -73,7 +73,7 @@ def vocabulary(docs: DataFrame, key: str, tokens: str, max_size: int = HASH_BUCK
     per_doc = term_counts(docs, key, tokens)
     stats = per_doc.groupBy("term").agg(F.sum("count").alias("corpus_count"),
                                         F.count(F.lit(1)).alias("doc_count"))
-    top = stats.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(max_size)
+    top = stats if max_size is None else stats.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(max_size)
     return top.withColumn("term_index", (F.row_number().over(
         Window.orderBy(F.col("corpus_count").desc(), F.col("term").asc())) - 1).cast("int"))
 

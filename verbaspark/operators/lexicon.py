@@ -5,8 +5,9 @@ are small side tables whose size does not grow with the corpus.  A list whose
 size is checked to be within ``INLINE_LIMIT`` distinct words is inlined into
 the filter expression, where Catalyst turns membership into a hash-set lookup
 (``InSet``) evaluated inside the row: filtering then needs no shuffle and no
-join, and token order and repeats are untouched.  A list beyond the limit is
-applied with a join on the exploded tokens instead (see ``filter_tokens_by_join``).
+join, and token order and repeats are untouched.  A list beyond the limit stays
+a table and is applied with one explode, join and regroup instead; every filter
+takes either form and gives the same tokens.
 """
 
 from __future__ import annotations
@@ -17,37 +18,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verbaspark.functions.sqltext import quote_name, sql_in
-from verbaspark.functions.text import min_length, non_empty
 
 # Largest word list inlined into an expression; longer lists are joined.
 INLINE_LIMIT = 200_000
 CONTENT_TAG_PREFIXES = ("N", "J", "V")
 
 
-def bounded_words(words: DataFrame, column: str = "word", limit: int = INLINE_LIMIT) -> list[str] | None:
-    """The distinct non-null words of a list, or None when there are more than ``limit``.
+def bounded_words(words: DataFrame, column: str = "word", limit: int | None = None) -> list[str] | DataFrame:
+    """The distinct non-null words of a list; beyond ``limit`` (INLINE_LIMIT) as a table with one column, word.
 
     At most ``limit + 1`` rows ever reach the driver, so the transfer is
     bounded whatever the table holds.
     """
-    rows = (words.select(F.col(column).alias("w")).where(F.col("w").isNotNull())
-            .distinct().limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return sorted(r.w for r in rows)
+    limit = INLINE_LIMIT if limit is None else limit
+    distinct = words.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
+    rows = distinct.limit(limit + 1).collect()
+    return distinct if len(rows) > limit else sorted(r.word for r in rows)
 
 
-def token_filter(df: DataFrame, tokens: Column | str, out: str, keep: list[list[str]] = (),
-                 drop: list[list[str]] = (), min_chars: int | None = None,
+def token_key(tokens: Column | str) -> Column:
+    """Identifies a token array by its content: equal arrays give equal results."""
+    return F.md5(F.to_json(F.array(tokens)))
+
+
+def token_filter(df: DataFrame, tokens: Column | str, out: str, keep: list[list[str] | DataFrame] = (),
+                 drop: list[list[str] | DataFrame] = (), min_chars: int | None = None,
                  null_if_empty: bool = False) -> DataFrame:
     """Adds ``out``: the tokens that are in every ``keep`` list and in no ``drop`` list.
 
     All tests are per-token predicates combined in one ``filter``, so order
     and repeats survive.  The lists are written into one SQL expression and
-    become hash-set lookups.
+    become hash-set lookups.  Lists that are tables are joined to the exploded
+    tokens of each distinct token array.
     """
     tmp = "__tokens"
     tok = F.col(tokens) if isinstance(tokens, str) else tokens
+    joins = ([(words, "left_semi") for words in keep if isinstance(words, DataFrame)]
+             + [(words, "left_anti") for words in drop if isinstance(words, DataFrame)])
+    if joins:
+        short = token_filter(df, tok, "__short", [w for w in keep if isinstance(w, list)],
+                             [w for w in drop if isinstance(w, list)], min_chars)
+        return _filter_by_join(short, "__short", out, joins, null_if_empty)
     preds = [sql_in("t", words) for words in keep]
     preds += [f"NOT {sql_in('t', words)}" for words in drop]
     if min_chars:
@@ -59,42 +70,27 @@ def token_filter(df: DataFrame, tokens: Column | str, out: str, keep: list[list[
     return df.withColumn(tmp, tok).withColumn(out, F.expr(expr)).drop(tmp)
 
 
-def filter_tokens_by_join(df: DataFrame, key: str, tokens: str, words: DataFrame,
-                          keep: bool, out: str | None = None, column: str = "word") -> DataFrame:
-    """Keep (or drop) the listed tokens of each row with a join, for lists of any size.
+def _filter_by_join(df: DataFrame, tokens: str, out: str, joins: list[tuple[DataFrame, str]], null_if_empty: bool) -> DataFrame:
+    keyed = df.withColumn("__key", token_key(tokens))
+    each = (keyed.where(F.col(tokens).isNotNull()).select("__key", tokens).dropDuplicates(["__key"])
+            .select("__key", F.posexplode(tokens).alias("__at", "word")))
+    for words, how in joins:
+        each = each.join(words.select("word").distinct(), "word", how)
+    kept = (each.groupBy("__key").agg(F.array_sort(F.collect_list(F.struct("__at", "word"))).alias("__kept"))
+            .select("__key", F.col("__kept.word").alias("__kept")))
+    empty = F.lit(None) if null_if_empty else F.when(F.col(tokens).isNotNull(), F.array().cast("array<string>"))
+    return (keyed.join(kept, "__key", "left").withColumn(out, F.coalesce("__kept", empty.cast("array<string>")))
+            .drop("__key", "__kept", tokens))
+
 
-    Tokens are exploded with their positions, matched against the list with a
-    left join (shuffle or broadcast, as adaptive execution decides from the
-    list's real size), and regrouped per key in their original order.  Rows
-    keep an empty array when every token goes and stay null when the token
-    array was null.  ``key`` must identify rows.
+def with_value(df: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is not null.
+
+    A plain filter would be pushed below the projection that computes the column
+    and compute it twice; a generator is not.
     """
-    out = out or tokens
-    lexicon = (words.select(F.col(column).alias("_w")).where(F.col("_w").isNotNull())
-               .distinct().withColumn("_hit", F.lit(True)))
-    exploded = df.select(key, F.col(tokens).isNull().alias("_null"),
-                         F.posexplode_outer(tokens).alias("_pos", "_tok"))
-    matched = exploded.join(lexicon, exploded["_tok"] == lexicon["_w"], "left")
-    kept = F.coalesce(F.col("_hit"), F.lit(False)) if keep else F.col("_hit").isNull()
-    regrouped = (matched.groupBy(key).agg(
-        F.max("_null").alias("_null"),
-        F.array_sort(F.collect_list(F.when(F.col("_tok").isNotNull() & kept,
-                                           F.struct("_pos", "_tok")))).alias("_kept")))
-    regrouped = regrouped.select(
-        key, F.when(~F.col("_null"), F.transform("_kept", lambda s: s["_tok"])).alias(out))
-    return df.drop(out).join(regrouped, key, "left") if out == tokens else df.join(regrouped, key, "left")
-
-
-def filter_tokens(df: DataFrame, tokens: str, words: DataFrame, keep: bool,
-                  key: str | None = None, out: str | None = None, limit: int = INLINE_LIMIT) -> DataFrame:
-    """Keep or drop listed tokens: inline when the list is bounded, else by join."""
-    out = out or tokens
-    listed = bounded_words(words, limit=limit)
-    if listed is not None:
-        return token_filter(df, tokens, out, keep=[listed] if keep else [], drop=[] if keep else [listed])
-    if key is None:
-        raise ValueError("a key column is needed to filter tokens by a word list this large")
-    return filter_tokens_by_join(df, key, tokens, words, keep, out)
+    present = F.explode(F.filter(F.array(column), lambda value: value.isNotNull()))
+    return df.withColumn("__value", present).drop(column).withColumnRenamed("__value", column).select(*df.columns)
 
 
 def word_pos_tags(tagged_words: DataFrame) -> DataFrame:
@@ -138,19 +134,17 @@ def content_vocabulary(stop_words: DataFrame, english_words: DataFrame, tagged_w
 
 @dataclass(frozen=True)
 class ContentLexicon:
-    """The size-checked list of words a content word may be."""
+    """The words a content word may be: a list, or a table if there are too many."""
 
-    allowed: tuple[str, ...]
+    allowed: tuple[str, ...] | DataFrame
     min_chars: int = 4
 
     @staticmethod
     def load(stop_words: DataFrame, english_words: DataFrame, tagged_words: DataFrame,
-             min_chars: int = 4, limit: int = INLINE_LIMIT) -> "ContentLexicon":
+             min_chars: int = 4, limit: int | None = None) -> "ContentLexicon":
         allowed = bounded_words(content_vocabulary(stop_words, english_words, tagged_words, min_chars),
                                 limit=limit)
-        if allowed is None:
-            raise ValueError("content vocabulary beyond the inline limit: use content_words_by_join")
-        return ContentLexicon(tuple(allowed), min_chars)
+        return ContentLexicon(tuple(allowed) if isinstance(allowed, list) else allowed, min_chars)
 
     def filter_sql(self, tokens: str) -> str:
         cache = self.__dict__.setdefault("_sql", {})
@@ -173,23 +167,14 @@ def with_content_words(df: DataFrame, tokens: Column | str, lex: ContentLexicon,
     Stop words go, tokens must be dictionary words (case-sensitive) and their
     most frequent tag must start with N, J or V.  Order and repeats are kept;
     the result is null when nothing is left.  The test is one hash-set lookup
-    per token inside the row: no shuffle, no join.
+    per token inside the row: no shuffle, no join (unless the words are a table).
     """
+    if isinstance(lex.allowed, DataFrame):
+        return token_filter(df, tokens, out, keep=[lex.allowed], null_if_empty=True)
     tok = F.col(tokens) if isinstance(tokens, str) else tokens
     return df.withColumn("__tokens", tok).withColumn(out, lex.filter_column()).drop("__tokens")
 
 
-def content_words_by_join(df: DataFrame, key: str, tokens: str, out: str,
-                          stop_words: DataFrame, english_words: DataFrame,
-                          tagged_words: DataFrame, min_chars: int = 4) -> DataFrame:
-    """Content words for word lists of any size, by joins on the exploded tokens."""
-    step = df.withColumn(out, min_length(F.col(tokens), min_chars))
-    step = filter_tokens_by_join(step, key, out, stop_words, keep=False)
-    step = filter_tokens_by_join(step, key, out, english_words, keep=True)
-    step = filter_tokens_by_join(step, key, out, non_content_words(tagged_words), keep=False)
-    return step.withColumn(out, non_empty(F.col(out)))
-
-
 def top_words(counts: DataFrame, group: str, word: str, count: str, k: int,
               salt_buckets: int = 64) -> DataFrame:
     """The ``k`` most frequent words per group, ties by word ascending; adds ``rank``.

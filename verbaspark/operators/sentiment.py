@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verbaspark.functions.sqltext import quote_name, sql_double_map, sql_in
+from verbaspark.operators.lexicon import token_key
 
 POSITIVE_FROM = 0.1
 NEGATIVE_FROM = -0.1
@@ -34,23 +35,26 @@ POLAR_INLINE_LIMIT = 20_000
 
 @dataclass(frozen=True)
 class PolarityLexicon:
+    """Polar words, intensifiers and negators; with too many of them, ``tables`` holds all as
+    (polar: word, polarity) and (modifiers: word, kind, intensity) instead."""
+
     polar: dict[str, float]
     intensifiers: dict[str, float]
     negators: list[str]
+    tables: tuple[DataFrame, DataFrame] | None = None
 
     @staticmethod
     def load(sentiment_lexicon: DataFrame, modifiers: DataFrame,
-             limit: int = POLAR_INLINE_LIMIT) -> "PolarityLexicon":
+             limit: int | None = None) -> "PolarityLexicon":
+        limit = POLAR_INLINE_LIMIT if limit is None else limit
         mods = modifiers.select("word", "kind", "intensity").where(F.col("word").isNotNull())
         mod_rows = mods.limit(limit + 1).collect()
-        if len(mod_rows) > limit:
-            raise ValueError("modifier list beyond the inline limit")
         polar = (sentiment_lexicon.where(F.col("word").isNotNull() & F.col("polarity").isNotNull())
                  .join(mods.select("word"), "word", "left_anti")
                  .groupBy("word").agg(F.avg("polarity").alias("polarity")))
         polar_rows = polar.limit(limit + 1).collect()
-        if len(polar_rows) > limit:
-            raise ValueError("polar word list beyond the inline limit")
+        if len(polar_rows) > limit or len(mod_rows) > limit:
+            return PolarityLexicon({}, {}, [], (polar, mods))
         intens = {r.word: float(r.intensity) for r in mod_rows
                   if r.kind == "intensifier" and r.intensity is not None}
         negators = sorted({r.word for r in mod_rows if r.kind == "negator"})
@@ -86,9 +90,30 @@ def polarity_sql(tokens: str, lex: PolarityLexicon) -> str:
 def with_polarity(df: DataFrame, tokens: Column | str, lex: PolarityLexicon, out: str = "polarity") -> DataFrame:
     """Adds ``out``: the mean adjusted polarity of the polar tokens, 0.0 with none."""
     tok = F.col(tokens) if isinstance(tokens, str) else tokens
+    if lex.tables:
+        return _polarity_by_join(df.withColumn("__tokens", tok), out, *lex.tables).drop("__tokens")
     return df.withColumn("__tokens", tok).withColumn(out, lex.score_column()).drop("__tokens")
 
 
+def _polarity_by_join(df: DataFrame, out: str, polar: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """The same score with joins, for lists of any size: polar tokens meet their one or two predecessors' modifiers."""
+    keyed = df.withColumn("__key", token_key("__tokens"))
+    near = F.transform("__tokens", lambda t, i: F.struct(
+        t.alias("word"), F.get("__tokens", i - 1).alias("one"), F.get("__tokens", i - 2).alias("two")))
+    each = (keyed.where(F.col("__tokens").isNotNull()).select("__key", "__tokens").dropDuplicates(["__key"])
+            .select("__key", F.inline(near)).join(polar, "word"))
+    boost = modifiers.where("kind = 'intensifier' AND intensity IS NOT NULL").select(F.col("word").alias("one"), "intensity")
+    for place in ("one", "two"):
+        negator = modifiers.where("kind = 'negator'").select(F.col("word").alias(place), F.lit(NEGATOR_FACTOR).alias("not_" + place)).distinct()
+        each = each.join(negator, place, "left")
+    boosted = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("polarity") * F.col("intensity")))
+    value = (F.when(F.col("intensity").isNotNull(), boosted * F.coalesce("not_two", F.lit(1.0)))
+             .otherwise(F.col("polarity") * F.coalesce("not_one", F.lit(1.0))))
+    scores = each.join(boost, "one", "left").groupBy("__key").agg(F.round(F.avg(value), 6).alias("__score"))
+    return (keyed.join(scores, "__key", "left")
+            .withColumn(out, F.when(F.col("__tokens").isNotNull(), F.coalesce("__score", F.lit(0.0)))).drop("__key", "__score"))
+
+
 def tone(score: Column) -> Column:
     """positive at >= 0.1, negative at <= -0.1, else neutral; null stays null."""
     return (F.when(score >= POSITIVE_FROM, F.lit("positive"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verbaspark.operators import lexicon, sentiment
 from verbaspark.operators.lexicon import ContentLexicon, bounded_words, non_content_words
 from verbaspark.operators.sentiment import PolarityLexicon
 from verbaspark.sources.tables import read_table
@@ -13,21 +14,18 @@ from verbaspark.sources.tables import read_table
 TEXT_TABLES = ("tweets", "labelled_posts", "statements", "articles")
 
 
+# A scan of fewer partitions than this is small and is dealt out again, over a number of
+# partitions that does not depend on the cluster, so that row order doesn't either.
+FEW_PARTITIONS, SPREAD_OVER = 8, 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer partitions.
+    """Deal the rows of a small scan over more tasks.
 
     A small Parquet file of long texts can be a single row group, read by one
-    task; cleaning is CPU-bound, so such input is dealt round-robin to
-    ``defaultParallelism`` partitions first.  Large inputs already scan as
-    many partitions and are left untouched (no shuffle).
+    task, while cleaning is CPU-bound.  Larger tables are never shuffled.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without a local SparkContext (e.g. Spark Connect) keep the scan's layout
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    return df.repartition(SPREAD_OVER) if df.rdd.getNumPartitions() < FEW_PARTITIONS else df
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,41 +33,36 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(df) if name in TEXT_TABLES else df
 
 
-# Word lists are fixed reference tables: each is loaded (and size-checked)
-# once per application and folder, then reused by every job.
+# Word lists change rarely: each is loaded once per application and content, then reused by every job.
 _LEXICONS: dict[tuple, object] = {}
 
 
-def _cached(spark: SparkSession, key: tuple, load):
-    full = (spark.sparkContext.applicationId, *key)
+def _cached(spark: SparkSession, folder: str, tables: tuple[str, ...], key: tuple, load):
+    stamps = [read_table(spark, folder, name).agg(F.count("*"), F.sum(F.xxhash64("*") % 1_000_003)).first() for name in tables]
+    full = (spark.sparkContext.applicationId, folder, *key, *map(tuple, stamps), lexicon.INLINE_LIMIT, sentiment.POLAR_INLINE_LIMIT)
     if full not in _LEXICONS:
         _LEXICONS[full] = load()
     return _LEXICONS[full]
 
 
 def content_lexicon(spark: SparkSession, folder: str, min_chars: int = 4) -> ContentLexicon:
-    return _cached(spark, ("content", folder, min_chars), lambda: ContentLexicon.load(
+    return _cached(spark, folder, ("stop_words", "english_words", "tagged_words"), ("content", min_chars), lambda: ContentLexicon.load(
         table(spark, folder, "stop_words"), table(spark, folder, "english_words"),
         table(spark, folder, "tagged_words"), min_chars=min_chars))
 
 
 def polarity_lexicon(spark: SparkSession, folder: str) -> PolarityLexicon:
-    return _cached(spark, ("polarity", folder), lambda: PolarityLexicon.load(
+    return _cached(spark, folder, ("sentiment_lexicon", "modifiers"), ("polarity",), lambda: PolarityLexicon.load(
         table(spark, folder, "sentiment_lexicon"), table(spark, folder, "modifiers")))
 
 
-def word_list(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """A size-checked word list table (stop_words, english_words) as a list."""
-    def load():
-        words = bounded_words(table(spark, folder, name))
-        if words is None:
-            raise ValueError(f"{name} is beyond the inline limit")
-        return words
-    return _cached(spark, ("words", folder, name), load)
+def word_list(spark: SparkSession, folder: str, name: str) -> list[str] | DataFrame:
+    """A word list table (stop_words, english_words) as the token filters take it."""
+    return _cached(spark, folder, (name,), ("words", name), lambda: bounded_words(table(spark, folder, name)))
 
 
-def non_content_list(spark: SparkSession, folder: str) -> list[str]:
-    return _cached(spark, ("non_content", folder), lambda: bounded_words(
+def non_content_list(spark: SparkSession, folder: str) -> list[str] | DataFrame:
+    return _cached(spark, folder, ("tagged_words",), ("non_content",), lambda: bounded_words(
         non_content_words(table(spark, folder, "tagged_words"))))
 
 

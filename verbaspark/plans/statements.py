@@ -20,7 +20,7 @@ from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
 from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashed_term_counts,
                                            naive_bayes_table, term_counts, term_idf, vocabulary)
-from verbaspark.operators.lexicon import token_filter, with_content_words
+from verbaspark.operators.lexicon import token_filter, with_content_words, with_value
 from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import (content_lexicon, non_content_list, parse_int_label, polarity_lexicon,
@@ -47,8 +47,7 @@ def add_content_words(spark: SparkSession, folder: str, df: DataFrame, text: str
 def content_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(statement_id, words, target, split) for statements with content words."""
     st = statements(spark, folder).where(F.col("text").isNotNull())
-    return (add_content_words(spark, folder, st)
-            .where(F.col("words").isNotNull())
+    return (with_value(add_content_words(spark, folder, st), "words")
             .select("statement_id", "words", "target", "split"))
 
 
@@ -160,13 +159,12 @@ def statements_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each statement's content-word counts over the learned vocabulary.
 
     One row per (statement_id, term) with the term's vocabulary index: the
-    sparse count vector that topic models are fitted on, in table form.  The
-    vocabulary has at most 262,144 terms, so the join broadcasts a bounded side.
+    sparse count vector that topic models are fitted on, in table form.
     """
     docs = content_documents(spark, folder)
-    vocab = vocabulary(docs, "statement_id", "words").select("term", "term_index")
+    vocab = vocabulary(docs, "statement_id", "words", max_size=None).select("term", "term_index")
     counts = term_counts(docs, "statement_id", "words")
-    return counts.join(F.broadcast(vocab), "term").select("statement_id", "term_index", "term", "count")
+    return counts.join(vocab, "term").select("statement_id", "term_index", "term", "count")
 
 
 def statements_term_idf(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,8 +319,7 @@ FROM stats QUALIFY term_index < 262144"""
 TERM_COUNTS_SQL = f"""
 WITH {_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
 stats AS (SELECT term, count(*) AS corpus_count FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY term),
-vocab AS (SELECT term, (row_number() OVER (ORDER BY corpus_count DESC, term) - 1)::INTEGER AS term_index
-          FROM stats QUALIFY term_index < 262144),
+vocab AS (SELECT term, (row_number() OVER (ORDER BY corpus_count DESC, term) - 1)::INTEGER AS term_index FROM stats),
 counts AS (SELECT id, term, count(*) AS count FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY id, term)
 SELECT c.id AS statement_id, v.term_index, c.term, c.count FROM counts c JOIN vocab v USING (term)"""
 CSV_ROUND_TRIP_SQL = "SELECT statement_id, title, text, author, target, split FROM statements"

@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import composite_key, in_sample, train_part
+from verbaspark.functions.times import utc_day
 from verbaspark.functions.text import (basic_tokens, keep_alnum, lower_split, min_length,
                                        plain_tokenize, punct_to_space, strip_digits, strip_urls)
 from verbaspark.operators.classify import compare_models
 from verbaspark.operators.features import HASH_BUCKETS, fit_hashed_tfidf
 from verbaspark.operators.curate import latest_per_key, upsert_latest, write_table
-from verbaspark.operators.lexicon import token_filter, top_words, with_content_words
+from verbaspark.operators.lexicon import token_filter, top_words, with_content_words, with_value
 from verbaspark.operators.sentiment import tone, with_polarity
-from verbaspark.operators.sketches import heavy_hitters
+from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
@@ -34,7 +35,7 @@ CAMPAIGN_LABELS = {"maple": 0, "cedar": 1}
 SAMPLE_FRACTION = 0.2
 TRAIN_FRACTION = 0.8
 SEED = 100
-UPSERT_CUTOFF = "2026-11-15 00:00:00"
+UPSERT_CUTOFF = "2026-11-15 00:00:00+00:00"
 
 
 def tweets(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts with non-null text and content words."""
-    return scored_posts(spark, folder).where(F.col("words").isNotNull())
+    return with_value(scored_posts(spark, folder), "words")
 
 
 def sampled_posts(posts: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def tweets_curate_latest(spark: SparkSession, folder: str) -> DataFrame:
     t = tweets(spark, folder)
     out = table_dir(spark, "tweets_curated", folder)
     curated = latest_per_key(t, POST_KEY, "collected_at")
-    write_table(curated.withColumn("created_day", F.to_date("created_at")), out, "created_day")
+    write_table(curated.withColumn("created_day", utc_day(F.col("created_at"))), out, "created_day", whole=True)
     cols = ["tweet_id", "campaign", "created_at", "collected_at", "tweet", "likes", "retweet_count",
             "source", "user_id", "user_handle", "user_followers", "user_location", "lang"]
     return spark.read.parquet(out).select(*cols)
@@ -141,7 +142,7 @@ def tweets_curate_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def tweets_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load collections before the cut-off, then merge the later ones (twice: the second is a no-op)."""
-    t = tweets(spark, folder).withColumn("created_day", F.to_date("created_at"))
+    t = tweets(spark, folder).withColumn("created_day", utc_day(F.col("created_at")))
     cols = ["tweet_id", "campaign", "collected_at", "likes", "retweet_count", "tweet", "created_day"]
     t = t.select(*cols)
     root = work_dir(spark, "tweets_upsert_merge")
@@ -170,7 +171,7 @@ def campaign_tone_counts(spark: SparkSession, folder: str) -> DataFrame:
 def tweets_daily_campaign_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Daily posts, scored posts and mean polarity per campaign (UTC days of created_at)."""
     posts = scored_posts(spark, folder)
-    return (posts.groupBy(F.to_date("created_at").alias("day"), "campaign")
+    return (posts.groupBy(utc_day(F.col("created_at")).alias("day"), "campaign")
             .agg(F.count(F.lit(1)).alias("posts"), F.count("polarity").alias("scored"),
                  F.avg("polarity").alias("mean_polarity")))
 
@@ -192,10 +193,11 @@ def tweets_approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def tweets_approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct accounts (HyperLogLog++) and exact distinct posts per campaign and day."""
-    t = tweets(spark, folder).withColumn("day", F.to_date("created_at"))
-    return (t.groupBy("day", "campaign")
-            .agg(F.approx_count_distinct("user_id", 0.01).alias("users"),
-                 F.countDistinct("tweet_id").alias("posts")))
+    t = tweets(spark, folder).withColumn("day", utc_day(F.col("created_at")))
+    groups = ["day", "campaign"]
+    posts = t.groupBy(*groups).agg(F.countDistinct("tweet_id").alias("posts"))
+    users = approx_distinct(t, groups, "user_id").withColumnRenamed("approx", "users")
+    return users.join(posts, groups).select(*groups, "users", "posts")
 
 
 # -- models and topics -------------------------------------------------------

@@ -73,7 +73,8 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     """
     import hashlib
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return work_dir(spark, "tables", name, tag, fresh=False)
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)  # the former is the same in every session
+    return "/".join([root.rstrip("/"), "verbaspark", "tables", name, tag])
 
 
 def local_path(path: str) -> str:

@@ -21,13 +21,12 @@ def ingest_posts(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
     """Append arriving posts to a table exactly once.
 
     Exact repeat deliveries share (tweet_id, campaign, collected_at) and are
-    written once; distinct versions are all kept.  The watermark on
-    collected_at bounds the deduplication state: the feed arrives in
-    collected_at order, so a repeat never falls behind it.
+    written once; distinct versions are all kept, however late they arrive.  For
+    that the state holds the key of every version written: keep it in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``) for large feeds.
     """
     stream = file_stream(spark, source_dir, TWEETS_SCHEMA, files_per_batch)
-    deduped = (stream.withWatermark("collected_at", "1 hour")
-               .dropDuplicates(["tweet_id", "campaign", "collected_at"]))
+    deduped = stream.dropDuplicates(["tweet_id", "campaign", "collected_at"])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
     run_available(writer)
