@@ -14,7 +14,7 @@ def test_signal_models_learn(spark):
     res = {r.model: r for r in signals.signal_classification(spark, data_dir("sf0.01")).collect()}
     assert set(res) == {"logistic_regression", "decision_tree", "gradient_boosted_trees"}
     for r in res.values():
-        assert r.auc >= 0.88 and r.n_train > 2 * r.n_test > 0
+        assert r.auc >= 0.90 and r.n_train > 2 * r.n_test > 0
 
 
 def test_signal_models_fall_to_chance_on_permuted_labels(spark):

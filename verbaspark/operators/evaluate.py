@@ -7,7 +7,7 @@ distinct scores are cut into range buckets at approximate quantiles, so the
 buckets are balanced whatever the score distribution; within a bucket a
 window sums the negatives below each score.  Each bucket then reduces to three
 numbers (positives, negatives, wins within the bucket), and only those rows
--- at most ``buckets`` -- reach the driver, which adds the wins across buckets
+-- one per bucket -- reach the driver, which adds the wins across buckets
 (positives of a bucket beat every negative of the buckets below it).  No task
 holds more than one bucket of distinct scores, and the result is exact
 whatever the buckets are.
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-AUC_BUCKETS = 64
+AUC_BUCKETS = 64  # at least
+SCORES_PER_BUCKET = 1_000_000
 AUC_SCHEMA = T.StructType([T.StructField("auc", T.DoubleType()), T.StructField("n_pos", T.LongType()),
                            T.StructField("n_neg", T.LongType())])
 
@@ -29,7 +30,8 @@ def auc_value(df: DataFrame, score: str | Column, label: str | Column,
               buckets: int = AUC_BUCKETS) -> tuple[float | None, int, int]:
     """(auc, n_pos, n_neg); auc is None unless both classes occur.
 
-    ``label`` must be 1 for positives and 0 for negatives; other rows and
+    There are ``buckets`` buckets, or more if one would hold over SCORES_PER_BUCKET
+    distinct scores.  ``label`` must be 1 for positives and 0 for negatives; other rows and
     rows with a null score are ignored.
     """
     score_c = F.col(score) if isinstance(score, str) else score
@@ -39,6 +41,7 @@ def auc_value(df: DataFrame, score: str | Column, label: str | Column,
     per_score = rows.groupBy("s").agg(F.sum(F.col("y")).cast("long").alias("pos"),
                                       F.sum(1 - F.col("y")).cast("long").alias("neg")).persist()
     try:
+        buckets = max(buckets, per_score.count() // SCORES_PER_BUCKET)
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted(set(per_score.approxQuantile("s", probs, 1.0 / (4 * buckets))))
         if cuts:

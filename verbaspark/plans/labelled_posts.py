@@ -32,6 +32,7 @@ EMBED_TRAIN_FRACTION = 0.8
 TF_BUCKETS = 20
 MAX_CATEGORIES = 20
 EMBED_SIZE = 500
+POSTS_PER_PART = 100_000  # posts whose word vectors are trained in one task
 
 
 def labelled_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,17 +223,20 @@ def posts_tf_category_index(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- embeddings --------------------------------------------------------------
 
-def word2vec(vector_size: int = EMBED_SIZE, partitions: int = 1) -> Word2Vec:
-    """Skip-gram, window 5, every word kept, seed 100.  ``partitions`` > 1 trains
-    shards in parallel (faster on large corpora, slightly different vectors)."""
+def word2vec(posts: DataFrame, vector_size: int = EMBED_SIZE) -> Word2Vec:
+    """Skip-gram, window 5, every word kept, seed 100, for a corpus of the size of ``posts``.
+
+    Each POSTS_PER_PART posts are trained in a task of their own and the parts' vectors
+    are merged.  The vectors of all words are held by the driver and by every task.
+    """
     return Word2Vec(vectorSize=vector_size, minCount=0, windowSize=5, seed=SEED, maxIter=1,
-                    numPartitions=partitions, inputCol="stems", outputCol="embedding")
+                    numPartitions=posts.count() // POSTS_PER_PART + 1, inputCol="stems", outputCol="embedding")
 
 
 def labelled_posts_word2vec(spark: SparkSession, folder: str) -> DataFrame:
     """500-dimension skip-gram vectors for every stem of the training posts."""
     lp = labelled_posts(spark, folder).where((F.col("split") == "train") & F.col("text").isNotNull())
-    model = word2vec().fit(stemmed(spark, folder, lp).select("stems"))
+    model = word2vec(lp).fit(stemmed(spark, folder, lp).select("stems"))
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -249,7 +253,7 @@ def embedding_classification(spark: SparkSession, folder: str) -> DataFrame:
     mlp = MultilayerPerceptronClassifier(layers=[EMBED_SIZE, 250, 250, 2], maxIter=100, blockSize=128,
                                          seed=SEED, featuresCol="embedding")
     return compare_models(spark, rows.where("train"), rows.where("not train"),
-                          {"multilayer_perceptron": mlp}, feature_stages=[word2vec()])
+                          {"multilayer_perceptron": mlp}, feature_stages=[word2vec(lp)])
 
 
 # -- validation ----------------------------------------------------------------

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,3 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)  # the former is the same in every session
     return "/".join([root.rstrip("/"), "verbaspark", "tables", name, tag])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be used by os calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+FILES_PER_BATCH = 1000  # at most; bounds what one micro-batch reads after a long pause
 
-def file_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
+
+def file_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files landing in ``source_dir`` as a stream, oldest file first,
     ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -9,7 +9,7 @@ from verbaspark.functions.text import basic_tokens
 from verbaspark.operators.lexicon import ContentLexicon, with_content_words
 from verbaspark.operators.sentiment import PolarityLexicon, tone, with_polarity
 from verbaspark.sources.tables import TWEETS_SCHEMA
-from verbaspark.streaming.common import batch_path, file_stream, run_available
+from verbaspark.streaming.common import FILES_PER_BATCH, batch_path, file_stream, run_available
 
 # A post first collected up to this long after it was written still counts in
 # its window; later re-collections of a counted post never count again.
@@ -17,7 +17,7 @@ DEFAULT_LATENESS = "10 days"
 
 
 def ingest_posts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append arriving posts to a table exactly once.
 
     Exact repeat deliveries share (tweet_id, campaign, collected_at) and are
@@ -34,7 +34,7 @@ def ingest_posts(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 
 def hourly_tone_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        content: ContentLexicon, polarity: PolarityLexicon,
-                       lateness: str = DEFAULT_LATENESS, files_per_batch: int = 1) -> None:
+                       lateness: str = DEFAULT_LATENESS, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep hourly (created_at) tone counts per campaign from the post feed.
 
     Each (tweet_id, campaign) counts once, at its first arrival: the

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from verbaspark.operators.classify import probability_of_one
 from verbaspark.plans.signals import STATUS_VALID, labelled_points, signal_status
 from verbaspark.sources.tables import SIGNALS_SCHEMA
-from verbaspark.streaming.common import batch_path, file_stream, run_available
+from verbaspark.streaming.common import FILES_PER_BATCH, batch_path, file_stream, run_available
 
 READING = ["sensor_id", "recorded_at", "x", "y", "z", "class"]
 SEEN_SCHEMA = T.StructType([f for f in SIGNALS_SCHEMA.fields if f.name in READING]
@@ -19,7 +19,7 @@ SEEN_SCHEMA = T.StructType([f for f in SIGNALS_SCHEMA.fields if f.name in READIN
 
 
 def validate_signals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Drop re-sent readings, then write valid and quarantined rows to separate tables.
 
     A reading is re-sent when an earlier-received row has the same sensor,
@@ -76,7 +76,7 @@ def fit_signal_model(signals: DataFrame, model_path: str, estimator) -> None:
 
 
 def score_signals(spark: SparkSession, source_dir: str, model_path: str, table_dir: str,
-                  checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                  checkpoint_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Score every valid test-part reading as it arrives with a saved model.
 
     The model is loaded once, before the stream starts, and applied to each
