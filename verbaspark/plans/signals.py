@@ -7,13 +7,17 @@ they are repeatable and independent of partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import train_part
-from verbaspark.operators.classify import compare_models
+from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import auc_value
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import table
@@ -22,6 +26,8 @@ from verbaspark.session import work_dir
 AXES = ("x", "y", "z")
 TRAIN_FRACTION = 0.7
 SEED = 100
+THRESHOLDS = range(5, 100, 5)  # percent
+WEEK, FIRST_MONDAY = 7 * 86400, 4 * 86400  # in seconds; 5 January 1970 was a Monday
 
 STATUS_VALID = "valid"
 CLASS_COUNT_SQL = "SELECT class, count(class) AS class_count FROM signals GROUP BY class"
@@ -164,6 +170,63 @@ def signals_class_count_sql(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(CLASS_COUNT_SQL)
 
 
+def signals_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Error counts of the logistic regression on held-out readings at thresholds of 5 to 95 percent.
+
+    Readings are first counted by how many thresholds their probability reaches, so
+    only a few rows are left to add up.
+    """
+    points = labelled_points(table(spark, folder, "signals")).select("features", "label", "train")
+    model = models(("logistic_regression",))["logistic_regression"].fit(points.where("train"))
+    reached = F.size(F.filter(F.array(*[F.lit(t / 100) for t in THRESHOLDS]), lambda t: probability_of_one() >= t))
+    counts = (model.transform(points.where("not train")).groupBy(reached.alias("reached"), F.col("label").cast("int").alias("class"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    grid = F.posexplode(F.array(*[F.lit(t) for t in THRESHOLDS])).alias("place", "threshold_pct")
+    judged = counts.select("reached", "class", "n", grid).withColumn("said", (F.col("reached") > F.col("place")).cast("int"))
+    total = lambda said, real: F.sum(F.when((F.col("said") == said) & (F.col("class") == real), F.col("n")).otherwise(0))
+    errors = judged.groupBy("threshold_pct").agg(total(1, 1).alias("tp"), total(1, 0).alias("fp"),
+                                                 total(0, 0).alias("tn"), total(0, 1).alias("fn"))
+    rated = errors.select("*", F.try_divide("tp", F.expr("tp + fp")).alias("precision"), F.try_divide("tp", F.expr("tp + fn")).alias("recall"),
+                          F.try_divide(F.expr("2 * tp"), F.expr("2 * tp + fp + fn")).alias("f1"))
+    first = F.row_number().over(Window.orderBy(F.col("f1").desc_nulls_last(), "threshold_pct"))  # one row per threshold
+    return rated.withColumn("best", (first == 1) & F.col("f1").isNotNull())
+
+
+def signals_weekly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's readings scored by a model trained on what had been recorded and received before it.
+
+    Weeks start on Monday, 00:00 UTC.  Weeks before which not both classes had arrived are left out.
+    """
+    week = lambda time: F.floor((F.unix_seconds(time) - FIRST_MONDAY) / WEEK)
+    seen = F.when(F.col("received_at").isNotNull(), F.greatest(week(F.col("recorded_at")), week(F.col("received_at"))))
+    points = (labelled_points(table(spark, folder, "signals"))
+              .select("features", "label", week(F.col("recorded_at")).alias("week"), seen.alias("seen")).persist())
+    try:
+        tests = {r.week: r["count"] for r in points.where("week IS NOT NULL").groupBy("week").count().collect()}
+        arrived = points.where("seen IS NOT NULL").groupBy("seen", "label").count().collect()  # two rows per week
+        rows = []
+        for start, n_test in sorted(tests.items()):
+            before = [r for r in arrived if r.seen < start]
+            if len({r.label for r in before}) == 2:
+                model = models(("logistic_regression",))["logistic_regression"].fit(points.where(F.col("seen") < start))
+                auc, _, _ = auc_value(model.transform(points.where(F.col("week") == start)), probability_of_one(), "label")
+                rows.append((start, sum(r["count"] for r in before), n_test, auc))
+    finally:
+        points.unpersist()
+    found = spark.createDataFrame(rows, "week long, n_train long, n_test long, auc double")
+    day = F.date_from_unix_date(((F.col("week") * WEEK + FIRST_MONDAY) / 86400).cast("int"))
+    return found.select(day.alias("week_start"), "n_train", "n_test", "auc")
+
+
+def signals_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Two clusters of readings by their axes alone; the class is not looked at."""
+    signals = table(spark, folder, "signals")
+    usable = reduce(and_, [_finite(F.col(axis)) & ~F.isnan(axis) for axis in AXES])
+    points = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(signals.where(usable)).select("signal_id", "features")
+    model = KMeans(k=2, seed=SEED, maxIter=50).fit(points)
+    return model.transform(points).select("signal_id", F.col("prediction").alias("cluster"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 SIGNAL_STATUS_SQL = """

@@ -11,7 +11,7 @@ or verb tag.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import train_part
@@ -23,7 +23,7 @@ from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashe
 from verbaspark.operators.lexicon import token_filter, with_content_words, with_value
 from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
-from verbaspark.plans.common import (content_lexicon, non_content_list, parse_int_label, polarity_lexicon,
+from verbaspark.plans.common import (binary_target, content_lexicon, non_content_list, parse_int_label, polarity_lexicon,
                                      table, word_list)
 from verbaspark.session import work_dir
 from verbaspark.sources.csv import read_csv, write_csv
@@ -218,6 +218,46 @@ def statements_held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("statement_id", "label", probability_of_one().alias("probability"))
 
 
+def statements_score_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of authenticity for every test statement, by naive Bayes trained on all labelled ones.
+
+    Test rows never influence the model.  The AUC over those that carry a target is written beside the scores.
+    """
+    train = labelled_documents(spark, folder).select("words", "label").persist()
+    try:
+        features = fit_tfidf(train)
+        model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(features.transform(train))
+    finally:
+        train.unpersist()
+    tests = content_documents(spark, folder).where(F.col("split") == "test")
+    out = work_dir(spark, "statements_score_test")
+    (model.transform(features.transform(tests)).select("statement_id", "target", probability_of_one().alias("probability"))
+     .write.parquet(f"{out}/scores"))
+    scores = spark.read.parquet(f"{out}/scores")
+    roc_auc(scores, "probability", binary_target(F.col("target"))).write.parquet(f"{out}/auc")
+    return scores.select("statement_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
+
+
+def statements_prediction_reasons(spark: SparkSession, folder: str, reasons: int = 5) -> DataFrame:
+    """The words that speak most for (positive) or against each test statement being authentic.
+
+    A word contributes its count times its IDF times the difference of its log weights under naive Bayes.
+    """
+    out = work_dir(spark, "statements_prediction_reasons")
+    labelled_documents(spark, folder).where("train").select("statement_id", "words", "label").write.parquet(f"{out}/train")
+    train = spark.read.parquet(f"{out}/train")
+    sign = F.when(F.col("label") == 1, F.col("log_weight")).otherwise(-F.col("log_weight"))
+    weights = (naive_bayes_table(train, "statement_id", "words", "label", MIN_DOC_FREQ).groupBy("term").agg(F.sum(sign).alias("weight"))
+               .join(term_idf(train, "statement_id", "words", MIN_DOC_FREQ), "term"))
+    tests = content_documents(spark, folder).where(F.col("split") == "test")
+    contribution = F.round(F.col("count") * F.col("idf") * F.col("weight"), 6)
+    found = (term_counts(tests, "statement_id", "words").join(weights, "term")
+             .select("statement_id", F.col("term").alias("word"), contribution.alias("contribution")).where("contribution <> 0"))
+    strongest = Window.partitionBy("statement_id").orderBy(F.abs("contribution").desc(), "word")
+    return (found.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= reasons)
+            .select("statement_id", "rank", "word", "contribution"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 DROP_NULL_TEXT_SQL = "SELECT statement_id, text FROM statements WHERE text IS NOT NULL"
@@ -323,3 +363,16 @@ vocab AS (SELECT term, (row_number() OVER (ORDER BY corpus_count DESC, term) - 1
 counts AS (SELECT id, term, count(*) AS count FROM (SELECT id, unnest(words) AS term FROM content) GROUP BY id, term)
 SELECT c.id AS statement_id, v.term_index, c.term, c.count FROM counts c JOIN vocab v USING (term)"""
 CSV_ROUND_TRIP_SQL = "SELECT statement_id, title, text, author, target, split FROM statements"
+PREDICTION_REASONS_SQL = f"""
+WITH bayes AS ({NAIVE_BAYES_SQL}),
+{_q.CONTENT_VOCABULARY.strip()}{_q.content_words_cte('statements', 'statement_id', 'text')},
+{_LABELLED_TRAIN.strip()},
+df AS (SELECT term, count(DISTINCT id) AS d FROM (SELECT id, unnest(words) AS term FROM train) GROUP BY term),
+weights AS (SELECT term, sum(CASE WHEN label = 1 THEN log_weight ELSE -log_weight END) AS weight FROM bayes GROUP BY term),
+counts AS (SELECT id, term, count(*) AS cnt FROM (SELECT c.id, unnest(c.words) AS term FROM content c
+           JOIN statements s ON s.statement_id = c.id WHERE s.split = 'test') GROUP BY id, term),
+found AS (SELECT id AS statement_id, term AS word,
+                 round(cnt * ln(((SELECT count(*) FROM train) + 1.0) / (d + 1.0)) * weight, 6) AS contribution
+          FROM counts JOIN df USING (term) JOIN weights USING (term) WHERE d >= 3)
+SELECT statement_id, row_number() OVER (PARTITION BY statement_id ORDER BY abs(contribution) DESC, word)::INTEGER AS rank, word, contribution
+FROM found WHERE contribution <> 0 QUALIFY rank <= 5"""

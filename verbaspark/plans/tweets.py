@@ -54,16 +54,16 @@ def campaign_label(campaign: F.Column) -> F.Column:
     return expr
 
 
-def distinct_posts(df: DataFrame) -> DataFrame:
-    """One row per (tweet_id, campaign) with the text and times of its newest version."""
-    return (df.groupBy(*POST_KEY).agg(F.max_by(F.struct("tweet", "created_at"),
+def distinct_posts(df: DataFrame, *more: str) -> DataFrame:
+    """One row per (tweet_id, campaign) with the text, time and ``more`` columns of its newest version."""
+    return (df.groupBy(*POST_KEY).agg(F.max_by(F.struct("tweet", "created_at", *more),
                                                F.col("collected_at")).alias("v"))
-            .select(*POST_KEY, "v.tweet", "v.created_at"))
+            .select(*POST_KEY, "v.*"))
 
 
-def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
+def scored_posts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     """Every post with its content words, polarity and tone (null when it has no content words)."""
-    posts = distinct_posts(tweets(spark, folder))
+    posts = distinct_posts(tweets(spark, folder), *more)
     posts = with_content_words(posts, basic_tokens(F.col("tweet")), content_lexicon(spark, folder), "words")
     scored = with_polarity(posts, "words", polarity_lexicon(spark, folder), "polarity")
     return scored.withColumn("tone", tone(F.col("polarity")))
@@ -242,6 +242,45 @@ def two_corpus_analysis(spark: SparkSession, folder: str) -> DataFrame:
                           fit_features=lambda train: fit_hashed_tfidf(train, "words", "features", HASH_BUCKETS, 3))
 
 
+def campaign_shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with posts in both campaigns: their posts and mean polarity in each."""
+    posts = with_value(scored_posts(spark, folder, "user_id"), "words").where(F.col("user_id").isNotNull())
+    figures = []
+    for name in CAMPAIGN_LABELS:
+        polarity = F.when(F.col("campaign") == name, F.col("polarity"))
+        figures += [F.count(polarity).alias(f"{name}_posts"), F.round(F.avg(polarity), 6).alias(f"{name}_polarity")]
+    return (posts.groupBy("user_id").agg(*figures).where(" AND ".join(f"{name}_posts > 0" for name in CAMPAIGN_LABELS))
+            .select("user_id", "maple_posts", "cedar_posts", "maple_polarity", "cedar_polarity"))
+
+
+def campaign_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per content word: the posts of each campaign that use it and how unevenly they do.
+
+    ``score`` is the log-likelihood ratio of campaign by use of the word.  Every post
+    also counts once under the empty word, which gives the totals in the same pass.
+    """
+    words = content_posts(spark, folder).select(
+        "campaign", F.explode(F.concat(F.array_distinct("words"), F.array(F.lit("")))).alias("word"))
+    out = work_dir(spark, "campaign_distinctive_words")
+    words.groupBy("word").agg(F.count_if(F.col("campaign") == "maple").alias("maple_posts"),
+                              F.count_if(F.col("campaign") == "cedar").alias("cedar_posts")).write.parquet(out)
+    counts = spark.read.parquet(out)
+    totals = counts.where("word = ''").first() or {"maple_posts": 0, "cedar_posts": 0}
+    every = totals["maple_posts"] + totals["cedar_posts"]
+    using = F.col("maple_posts") + F.col("cedar_posts")
+    score = F.lit(0.0)
+    for name in ("maple_posts", "cedar_posts"):
+        total = F.lit(totals[name]).cast("double")
+        for seen, row in ((F.col(name), using), (total - F.col(name), every - using)):
+            score += F.when(seen > 0, seen * F.log(seen * F.lit(float(every)) / (row * total))).otherwise(0.0)
+    wide = lambda value: value.cast("decimal(19,0)")  # products of two counts can exceed a long
+    maple = wide(F.col("maple_posts")) * wide(F.lit(totals["cedar_posts"]))
+    cedar = wide(F.col("cedar_posts")) * wide(F.lit(totals["maple_posts"]))
+    return counts.where("word <> ''").select(
+        "word", "maple_posts", "cedar_posts", F.when(maple > cedar, "maple").when(maple < cedar, "cedar").alias("favours"),
+        F.round(2 * score, 6).alias("score"))
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 _ROW = "SELECT tweet_id, collected_at, campaign, {expr} AS {name} FROM tweets"
@@ -305,3 +344,25 @@ counts AS (SELECT p.campaign, w AS word, count(*) AS est_count
            FROM content c JOIN posts p ON p.id = c.id, unnest(c.words) AS u(w) GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY campaign ORDER BY est_count DESC, word) AS rn FROM counts)
 SELECT campaign, word, est_count FROM ranked WHERE rn <= 50"""
+SHARED_ACCOUNTS_SQL = _POST_SCORES + """,
+per_post AS (SELECT t.user_id, p.campaign, s.polarity
+             FROM posts p JOIN scores s ON p.id = s.id
+             JOIN (SELECT DISTINCT tweet_id, campaign, user_id FROM tweets) t
+               ON t.tweet_id = p.tweet_id AND t.campaign = p.campaign WHERE t.user_id IS NOT NULL)
+SELECT user_id, count_if(campaign = 'maple') AS maple_posts, count_if(campaign = 'cedar') AS cedar_posts,
+       round(avg(polarity) FILTER (campaign = 'maple'), 6) AS maple_polarity,
+       round(avg(polarity) FILTER (campaign = 'cedar'), 6) AS cedar_polarity
+FROM per_post GROUP BY user_id HAVING maple_posts > 0 AND cedar_posts > 0"""
+DISTINCTIVE_WORDS_SQL = f"""
+WITH {_q.CONTENT_VOCABULARY.strip()},
+{_POSTS.strip()},
+used AS (SELECT DISTINCT p.id, p.campaign, w AS word FROM content c JOIN posts p ON p.id = c.id, unnest(c.words) AS u(w)),
+totals AS (SELECT count_if(p.campaign = 'maple')::DOUBLE AS m, count_if(p.campaign = 'cedar')::DOUBLE AS c
+           FROM content JOIN posts p ON p.id = content.id),
+counts AS (SELECT word, count_if(campaign = 'maple') AS a, count_if(campaign = 'cedar') AS b FROM used GROUP BY word),
+cells AS (SELECT word, a, b, m, c, unnest([[a, a + b, m], [b, a + b, c], [m - a, m + c - a - b, m], [c - b, m + c - a - b, c]]) AS cell
+          FROM counts, totals)
+SELECT word, a AS maple_posts, b AS cedar_posts,
+       CASE WHEN a * c > b * m THEN 'maple' WHEN a * c < b * m THEN 'cedar' END AS favours,
+       round(2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * (m + c) / (cell[2] * cell[3])) ELSE 0 END), 6) AS score
+FROM cells GROUP BY word, a, b, m, c"""
