@@ -4,7 +4,7 @@ import math
 
 from tests.conftest import data_dir
 from verbaspark.plans.common import table
-from verbaspark.plans.signals import signals_clusters, signals_threshold_report, signals_weekly_backtest
+from verbaspark.plans.signals import signals_clusters, signals_model_selection, signals_threshold_report, signals_weekly_backtest
 
 
 def test_threshold_report_adds_up(spark):
@@ -43,3 +43,15 @@ def test_clusters_are_near_their_means(spark):
     assert inside <= 0.7 * sum(math.dist(p, centre) ** 2 for _, p in rows)
     near = sum(math.dist(p, means[c]) <= math.dist(p, means[1 - c]) for c, p in rows)
     assert near >= 0.99 * len(rows) and {c for c, _ in rows} == {0, 1}
+
+
+def test_model_selection_judges_on_unseen_sensors(spark):
+    rows = signals_model_selection(spark, data_dir("sf0.01")).collect()
+    assert len(rows) == 18 and len({(r.model, r.depth, r.fold) for r in rows}) == 18
+    assert len({r.n_train + r.n_test for r in rows}) == 1
+    means = {}
+    for r in rows:
+        means[r.model, r.depth] = means.get((r.model, r.depth), 0) + r.auc / 3
+    best = {(r.model, r.depth) for r in rows if r.best}
+    assert len(best) == 1 and sum(r.best for r in rows) == 3
+    assert means[best.pop()] >= max(0.9, max(means.values()) - 1e-9)

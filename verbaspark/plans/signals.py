@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verbaspark.functions.hashing import train_part
+from verbaspark.functions.hashing import train_part, unit_hash
 from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import auc_value
 from verbaspark.plans import sql_fragments as _q
@@ -27,6 +27,7 @@ AXES = ("x", "y", "z")
 TRAIN_FRACTION = 0.7
 SEED = 100
 THRESHOLDS = range(5, 100, 5)  # percent
+FOLDS, DEPTHS = 3, (3, 5, 7)  # of the model selection
 WEEK, FIRST_MONDAY = 7 * 86400, 4 * 86400  # in seconds; 5 January 1970 was a Monday
 
 STATUS_VALID = "valid"
@@ -227,6 +228,33 @@ def signals_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(points).select("signal_id", F.col("prediction").alias("cluster"))
 
 
+def signals_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree models of several depths cross-validated on sensors not seen in training.
+
+    All readings of a sensor share a fold.  The candidate with the highest mean AUC is
+    refitted on all valid readings and saved.
+    """
+    fold = F.floor(FOLDS * unit_hash(F.col("sensor_id"), "fold")).cast("int")
+    points = labelled_points(table(spark, folder, "signals")).select("features", "label", fold.alias("fold")).persist()
+    trees = models(("decision_tree", "gradient_boosted_trees"))
+    candidates = {(name, depth): tree.copy({tree.maxDepth: depth}) for name, tree in trees.items() for depth in DEPTHS}
+    try:
+        sizes = {r.fold: r["count"] for r in points.where("fold IS NOT NULL").groupBy("fold").count().collect()}
+        rows = []
+        for number, n_test in sorted(sizes.items()):
+            train, test = points.where(F.col("fold") != number), points.where(F.col("fold") == number)
+            for (name, depth), tree in candidates.items():
+                auc, _, _ = auc_value(tree.fit(train).transform(test), probability_of_one(), "label")
+                rows.append((name, depth, number, auc, sum(sizes.values()) - n_test, n_test))
+        total = lambda candidate: sum(r[3] or 0.0 for r in rows if r[:2] == candidate)
+        best = max(candidates, key=total)
+        candidates[best].fit(points).save(work_dir(spark, "signals_model_selection"))
+    finally:
+        points.unpersist()
+    return spark.createDataFrame([(*r, r[:2] == best) for r in rows],
+                                 "model string, depth int, fold int, auc double, n_train long, n_test long, best boolean")
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 SIGNAL_STATUS_SQL = """
