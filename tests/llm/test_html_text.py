@@ -30,6 +30,14 @@ def test_furniture_is_left_out_and_blocks_are_cleaned():
     assert article_text(NEWS.format("blue"), path) == "blue\n\nTom & Ann said so. Twice blue\n\nSecond blue"
 
 
+def test_layout_words_on_the_frame_of_a_page_keep_its_article():
+    for page in (NEWS.replace("<body>", '<body class="has-sidebar">').replace("<article>", '<article class="post social">'),
+                 NEWS.replace("<body>", '<body><div id="header-layout">').replace("</body>", "</div></body>")):
+        path = article_path(aligned(stream(blocks(page.format(w))) for w in ("red", "green")))
+        assert article_text(page.format("blue"), path) == "blue\n\nTom & Ann said so. Twice blue\n\nSecond blue"
+    assert article_text('<div class="share"><p>All there is</p></div>', "") == "All there is"
+
+
 def test_article_is_found_without_an_article_element():
     path = article_path(aligned(stream(blocks(BOXES.format(w))) for w in ("a", "b", "c")))
     text = article_text(BOXES.format("z"), path)

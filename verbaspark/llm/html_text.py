@@ -39,6 +39,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTIONS = frozenset("article main section div td body html".split())
+FRAME = frozenset("html body main article".split())
 FURNITURE = frozenset("nav header footer aside form button select dialog menu head".split())
 # Words in class, id and role by which pages mark their furniture.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|header|footer|"
@@ -67,30 +68,50 @@ class Part:
 
 
 def is_furniture(tag: str, attrs: str) -> bool:
+    return tag in FURNITURE or bool(attrs and HIDDEN.search(attrs))
+
+
+def is_marked(tag: str, attrs: str) -> bool:
+    """Whether class, id or role call an element furniture; on the page's frame they only describe its layout."""
     names = " ".join(next(filter(None, found), "") for found in NAMES.findall(attrs))
-    return tag in FURNITURE or bool(MARKED.search(names)) or bool(attrs and HIDDEN.search(attrs))
+    return tag not in FRAME and bool(MARKED.search(names))
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order; broken markup is read as browsers do."""
-    stack: list[tuple[str, bool]] = []
-    found, held, place = [], [], ((), False)
+    """The text blocks of a page in order; broken markup is read as browsers do.
+
+    A marked element that holds most of the page's text is no furniture, unless the page
+    has an article or main element beside it.
+    """
+    stack: list[tuple[str, int]] = []  # open elements: 0 for content, -1 for furniture, else the number of a marked one
+    found: list[tuple[tuple[str, ...], str, frozenset[int]]] = []
+    held, place = [], ((), frozenset())
+    sizes: dict[int, int] = defaultdict(int)  # characters in each marked element, and under 0 in all but sure furniture
+    articles: set[int] = set()  # marked elements with text in an article or main element; 0 for such text without marks
+    n_marked = 0
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(held)).split()):
-            found.append(Block(place[0], text, place[1]))
+            found.append((place[0], text, place[1]))
+            if -1 not in place[1]:
+                for number in place[1] | {0}:
+                    sizes[number] += len(text)
+                if "article" in place[0] or "main" in place[0]:
+                    articles.update(place[1] or {0})
         held.clear()
 
     for token in TOKEN.finditer(page):
         tag = (token["tag"] or "").lower()
         if token["text"]:
             if not held:
-                place = tuple(name for name, _ in stack if name not in INLINE), any(bad for _, bad in stack)
+                place = tuple(name for name, _ in stack if name not in INLINE), frozenset(bad for _, bad in stack if bad)
             held.append(token["text"])
         elif tag == "br":
             held.append(" ")
         elif tag and not token["end"]:
-            bad = is_furniture(tag, token["attrs"])
+            bad = -1 if is_furniture(tag, token["attrs"]) else 0
+            if not bad and is_marked(tag, token["attrs"]):
+                bad = n_marked = n_marked + 1
             if tag not in INLINE or bad:
                 close()
                 open_tags = [name for name, _ in stack]
@@ -105,7 +126,8 @@ def blocks(page: str) -> list[Block]:
             if tag in open_tags:
                 del stack[len(open_tags) - 1 - open_tags[::-1].index(tag):]
     close()
-    return found
+    furniture = lambda marks: any(number < 0 or 2 * sizes[number] <= sizes[0] or (0 in articles and number not in articles) for number in marks)
+    return [Block(path, text, furniture(marks)) for path, text, marks in found]
 
 
 def stream(found: list[Block]) -> list[Part]:
