@@ -41,6 +41,7 @@ def test_layout_words_on_the_frame_of_a_page_keep_its_article():
 def test_article_is_found_without_an_article_element():
     path = article_path(aligned(stream(blocks(BOXES.format(w))) for w in ("a", "b", "c")))
     text = article_text(BOXES.format("z"), path)
+    assert text == "Head z\n\nBody z text that is long enough to matter"
     assert "Body z text" in text and "Links" not in text and "One" not in text and "a < b" not in text
 
 

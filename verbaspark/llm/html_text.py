@@ -4,8 +4,9 @@ Pages of one host come from few templates.  Their streams of text blocks are ali
 one after another into a wrapper, a regular expression without unions (after
 Crescenzi et al., 2001): where streams differ, texts become slots, runs of the same
 element become a repeated group, and what only some pages have becomes optional.  The
-element that holds most of the wrapper's changing text is the host's article; each
-page's text is what stands inside it, without menus, notices and other page furniture.
+article or main element that holds most of the wrapper's changing text is the host's
+article, or else the smallest section that holds all of it; each page's text is what
+stands inside it, without menus, notices and other page furniture.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from verbaspark.llm.common import documents, saved, ship, small_side
 
 BROADCAST_ROWS = 1_000_000
 SALTS = 64  # parts in which a host's partial wrappers are aligned first
-MAJORITY = 0.6  # share of the changing text that the article must hold
+MAJORITY = 0.6  # share of the changing text that an article or main element must hold
 
 RAW = "script|style|noscript|template|svg|iframe|textarea|title"
 TOKEN = re.compile(
@@ -159,9 +160,12 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
 
 
 def article_path(wrapper: list[Part]) -> str:
-    """The innermost section with most of the text that changes between pages, or of all text if none changes."""
+    """The innermost article or main element with most of the text that changes between pages, else the smallest section with all of it.
+
+    Text that only some pages have counts as changing; if no text changes, all of it counts.
+    """
     usable = [p for p in wrapper if not p.path.endswith("!")]
-    changing = [p for p in usable if p.text is None] or usable
+    changing = [p for p in usable if p.text is None or p.optional] or usable
     held: dict[str, int] = defaultdict(int)
     for part in changing:
         names = part.path.split("/")
@@ -169,10 +173,8 @@ def article_path(wrapper: list[Part]) -> str:
             if names[depth - 1] in SECTIONS:
                 held["/".join(names[:depth])] += part.size
     total = sum(p.size for p in changing)
-    best = max((path for path, size in held.items() if size >= MAJORITY * total), key=lambda path: path.count("/"), default="")
-    names = best.split("/")
-    outer = [i for i, name in enumerate(names) if name in ("article", "main")]
-    return "/".join(names[:outer[-1] + 1]) if outer else best
+    named = [path for path, size in held.items() if path.rsplit("/", 1)[-1] in ("article", "main") and size >= MAJORITY * total]
+    return max(named or [path for path, size in held.items() if size == total], key=lambda path: path.count("/"), default="")
 
 
 def article_text(page: str, path: str) -> str:
