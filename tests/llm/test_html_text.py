@@ -45,6 +45,17 @@ def test_article_is_found_without_an_article_element():
     assert "Body z text" in text and "Links" not in text and "One" not in text and "a < b" not in text
 
 
+def test_texts_that_start_alike_still_count_as_changing():
+    page = "<body><div><p>Day {0}</p></div><section><p>" + "The same long opening. " * 5 + "News of day {0}</p></section></body>"
+    path = article_path(aligned(stream(blocks(page.format(w))) for w in ("a", "b")))
+    assert article_text(page.format("c"), path).endswith("News of day c")
+
+
+def test_a_single_page_keeps_its_headline():
+    page = "<body><div><h1>Head</h1><div><p>One</p><p>Two</p></div></div></body>"
+    assert article_text(page, article_path(stream(blocks(page)))) == "Head\n\nOne\n\nTwo"
+
+
 def test_mismatches_become_slots_groups_and_optional_parts():
     pages = ["<div>Same</div><h1>A</h1><p>x</p>", "<div>Same</div><h1>B</h1><p>x</p><p>y</p>", "<div>Same</div><h1>C</h1><ul><li>z</ul><p>x</p>"]
     parts = {p.path: p for p in aligned(stream(blocks(p)) for p in pages)}

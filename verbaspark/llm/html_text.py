@@ -11,6 +11,7 @@ stands inside it, without menus, notices and other page furniture.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -60,7 +61,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Part:
-    """One element of a wrapper; ``text`` is None for a slot, ``size`` the characters that pages put there."""
+    """One element of a wrapper; ``text`` is None for a slot, else as ``short`` gives it, ``size`` the characters that pages put there."""
     path: str
     text: str | None
     size: int
@@ -131,15 +132,20 @@ def blocks(page: str) -> list[Block]:
     return [Block(path, text, furniture(marks)) for path, text, marks in found]
 
 
+def short(text: str) -> str:
+    """A text to compare with others: itself, or a hash of all of it if it is long."""
+    return text if len(text) <= 80 else hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
 def stream(found: list[Block]) -> list[Part]:
     """A page as a wrapper of its own: runs of blocks in the same element are one repeated group."""
     parts: list[Part] = []
     for block in found:
         path = "/".join(block.path) + "!" * block.furniture
         if parts and parts[-1].path == path:
-            parts[-1] = replace(parts[-1], text=None, size=parts[-1].size + len(block.text), repeated=True)
+            parts[-1] = replace(parts[-1], text=short(f"{parts[-1].text}\n{block.text}"), size=parts[-1].size + len(block.text), repeated=True)
         else:
-            parts.append(Part(path, block.text[:80], len(block.text)))
+            parts.append(Part(path, short(block.text), len(block.text)))
     return parts
 
 
