@@ -17,7 +17,6 @@ from verbaspark.llm.near_duplicates import near_duplicates
 from verbaspark.llm.quality import fit_quality, keep_documents, trusted_documents
 
 BROADCAST_ROWS = 1_000_000
-MIN_LEFT = 0.2  # share of a text that must be left when boilerplate is gone
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -31,13 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that stand on many sites, all but their first copy, and documents of which little is left.
-
-    The latter are copies spread over many sites; the first copy keeps its text.
-    """
-    before = F.length("text").alias("length_before")
-    left = remove_boilerplate(docs.select("*", before)).where(
-        f"n_removed = 0 OR length(text) >= {MIN_LEFT} * length_before")
+    """Remove lines that stand on many sites, all but their first copy, and documents that are left without words."""
+    left = remove_boilerplate(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
