@@ -30,6 +30,17 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert replaced(spark, TEXTS) == got != replaced(spark, TEXTS, "another key")
 
 
+def test_whole_names_and_their_later_mentions_are_replaced(spark):
+    # Made-up people.
+    got = replaced(spark, ["Frau Anna Maria Keller came. Anna spoke, KELLER too.", "Mr John Smith left. Smith returned; Smithson's car and Smith's.",
+                           "Mr Smith-Jones met Mrs O'Neill. O'Neill and Jones", "Mr J. Smith and Herr Otto von der Heide Frau Keller"])
+    anna, keller, again, last = re.fullmatch(r"Frau (\w+) \w+ (\w+) came\. (\w+) spoke, (\w+) too\.", got[0]).groups()
+    assert (again, last) == (anna, keller.upper()) and not re.search("Anna|Maria|Keller", got[0], re.I)
+    smith = re.fullmatch(r"Mr \w+ (\w+) left\. \1 returned; Smithson's car and \1's\.", got[1])[1]
+    assert smith != "Smith" and re.fullmatch(rf"Mr {smith}-(\w+) met Mrs (\w+)\. \2 and \1", got[2]) and "Neill" not in got[2]
+    assert re.fullmatch(rf"Mr [A-Z]\. {smith} and Herr \w+ von der \w+ Frau {keller}", got[3]) and "Heide" not in got[3]
+
+
 def test_distinct_values_never_share_a_surrogate(spark):
     names = spark.range(40_000).select(F.lit("family").alias("kind"), F.concat(F.lit("n"), F.col("id").cast("string")).alias("value"))
     got = assign(names, "k")

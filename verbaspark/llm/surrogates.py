@@ -21,7 +21,12 @@ ADDRESS = r"(?<![\p{N}.])\p{Nd}{1,3}(?:\.\p{Nd}{1,3}){3}(?!\.?\p{N})"
 ACCOUNT = r"(?<!\p{N})\p{Nd}{4}(?:[ -]?\p{Nd}{4}){2}[ -]?\p{Nd}{1,7}(?!\p{N})"
 PHONE = r"(?<!\p{N})(?:\+\p{Nd}{1,3}[ .-]?)?(?:\(\p{Nd}{2,4}\)|\p{Nd}{3})[ .-]?\p{Nd}{3}[ .-]\p{Nd}{4}(?!\p{N})"
 INTERNATIONAL = r"(?<!\p{N})\+\p{Nd}{1,3}(?:[ .-]?\(?\p{Nd}{2,4}\)?){2,5}(?!\p{N})"
-NAME = TITLE + r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+# Names of any number of words: initials, hyphens, apostrophes before a capital, and particles, which stay as they are.
+PARTICLES = r"(?:(?:von|vom|van|der|den|ten|zu|zur|zum|de|del|della|di|da|do|dos|du|des|la|le|las|los|y|e|bin|ibn|al|el) |[dl]['’])*+"
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+"
+LEAD = TITLE + PARTICLES
+NAME = LEAD + WORD + rf"(?:(?:-|(?: |(?<=[ .]\p{{Lu}})\. ?){PARTICLES})(?!{TITLE}){WORD})*"
+GIVEN = r"^.*[ .]"  # what stands before the family name
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, ACCOUNT, PHONE, INTERNATIONAL, NAME))
 
 # Latin letters and the letters that stand for them in surrogate names of other scripts.
@@ -29,26 +34,54 @@ LATIN, CYRILLIC, GREEK = "abdeiklmnorstuvz", "абдеиклмнорстувз",
 ONSETS, VOWELS = "bdklmnrstvz", "aeiou"
 
 
+def all_words(name: Column) -> Column:
+    return F.regexp_extract_all(name, F.lit(WORD), F.lit(0))
+
+
+def known_names(text: Column) -> Column:
+    """Struct of a text's entity pattern, which also finds its titled names where they stand alone, and the family and female names."""
+    strip = lambda name: F.regexp_replace(name, "^" + LEAD, "")
+    joined = lambda names: F.array_join(names, " ")
+    lower = lambda names: F.transform(all_words(joined(names)), F.lower)
+
+    def known(full: Column) -> Column:
+        found = F.array_distinct(F.filter(all_words(joined(F.transform(full, strip))), lambda word: F.length(word) > 1))
+        alone = F.array_join(F.concat(found, F.transform(found, F.upper)), "|")
+        pattern = F.when(alone == "", ENTITY).otherwise(F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), alone, F.lit(r")(?![\p{L}\p{N}])")))
+        women = F.filter(full, lambda name: F.regexp_extract(name, r"^\p{L}+", 0).isin(*TITLES["f"]))
+        return F.struct(pattern.alias("pattern"), lower(F.transform(full, lambda name: F.regexp_replace(strip(name), GIVEN, ""))).alias("family"),
+                        lower(F.transform(women, strip)).alias("female"))
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(NAME), F.lit(0))), known)[0]
+
+
 def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(key, place, part, kind, value, written): every word of every entity, stored once.
 
     ``value`` is what different spellings have in common: the digits of a number, the
     lower-case address or name.  Names are taken word by word, so that a family name
-    alone refers to the same person as the full name.
+    alone refers to the same person as the full name, also where it has no title.
+    ``gap`` is what stands between a word of a name and the next.
     """
     found = (docs.where(F.col(text_col).rlike(ENTITY)).select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-             .dropDuplicates(["key"]).select("key", F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("place", "entity")))
-    named = F.col("entity").rlike("^" + TITLE)
-    parts = F.when(named, F.split(F.regexp_replace("entity", "^" + TITLE, ""), " ")).otherwise(F.array("entity"))
-    title = F.when(named, F.regexp_extract("entity", "^" + TITLE, 0)).otherwise("")
-    gender = F.when(F.regexp_replace("title", r"\.? $", "").isin(*TITLES["f"]), "female").otherwise("male")
-    words = (found.select("key", "place", "entity", title.alias("title"), F.size(parts).alias("n"), F.posexplode(parts).alias("part", "written")))
-    kind = (F.when((F.col("title") != "") & (F.col("part") == F.col("n") - 1), "family")
-            .when(F.col("title") != "", gender)
+             .dropDuplicates(["key"]).select("key", "text", known_names(F.col("text")).alias("known"))
+             .select("key", "known.family", "known.female", F.posexplode(F.regexp_extract_all("text", F.col("known.pattern"), F.lit(0))).alias("place", "entity")))
+    title = F.regexp_extract("entity", "^" + LEAD, 0)
+    name = F.regexp_replace("entity", "^" + LEAD, "")
+    parts = F.when(title != "", F.arrays_zip(all_words(name).alias("written"), F.slice(F.split(name, WORD), F.lit(2), F.length(name)).alias("gap"))
+                   ).otherwise(F.array(F.struct(F.col("entity").alias("written"), F.lit("").alias("gap"))))
+    n_given = F.size(all_words(F.regexp_extract(name, GIVEN, 0)))
+    words = (found.select("key", "place", "family", "female", title.alias("title"), n_given.alias("n_given"), F.posexplode(parts).alias("part", "word"))
+             .select("*", "word.written", "word.gap"))
+    gender = F.when(F.regexp_extract("title", r"^\p{L}+", 0).isin(*TITLES["f"]), "female").otherwise("male")
+    known = F.lower("written")
+    kind = (F.when(F.col("title") != "", F.when(F.col("part") >= F.col("n_given"), "family").otherwise(gender))
             .when(F.contains("written", F.lit("@")), "email")
-            .when(F.col("written").rlike(f"^{ADDRESS}$"), "address").otherwise("number"))
+            .when(F.col("written").rlike(f"^{ADDRESS}$"), "address")
+            .when(~F.col("written").rlike(r"^\p{L}"), "number")
+            .when(F.array_contains("family", known), "family").when(F.array_contains("female", known), "female").otherwise("male"))
     value = F.when(F.col("kind") == "number", F.regexp_replace("written", r"\P{Nd}", "")).otherwise(F.lower("written"))
-    return saved(words.withColumn("kind", kind).select("key", "place", "part", "title", "kind", value.alias("value"), "written"), "mentions")
+    return saved(words.withColumn("kind", kind).select("key", "place", "part", "title", "gap", "kind", value.alias("value"), "written"), "mentions")
 
 
 def name_like(digest: Column, attempt: Column) -> Column:
@@ -104,13 +137,14 @@ def as_written(surrogate: Column, written: Column) -> Column:
             F.concat(done.text, F.substring(done.rest, 1, 1)).alias("text"), F.substring(done.rest, F.lit(2), F.length(done.rest)).alias("rest")))
         .otherwise(F.struct(F.concat(done.text, char).alias("text"), done.rest.alias("rest"))),
         lambda done: done.text)
-    capitals = (F.when(written == F.lower(written), surrogate).when(written == F.upper(written), F.upper(surrogate))
+    capitals = (F.when(F.length(written) == 1, F.upper(F.substring(surrogate, 1, 1))).when(written == F.lower(written), surrogate).when(written == F.upper(written), F.upper(surrogate))
                 .otherwise(F.initcap(surrogate)))
     return F.when(F.col("kind") == "number", digits).otherwise(capitals)
 
 
 def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates for e-mail and network addresses, phone and account numbers and names after a title.
+    """``docs`` with surrogates for e-mail and network addresses, phone and account numbers and names after a title,
+    with every other mention of these names in the same text.
 
     Adds ``n_replaced``.  The same ``secret`` gives the same surrogates for the same
     corpus.  Texts without personal data, and nulls, come back as they are and are
@@ -119,13 +153,13 @@ def replace_personal_data(docs: DataFrame, secret: str, id_col: str = "doc_id",
     found = mentions(docs, id_col, text_col)
     chosen = assign(found.select("kind", "value"), secret)
     entities = (found.join(chosen, ["kind", "value"])
-                .select("key", "place", "part", "title", as_written(F.col("surrogate"), F.col("written")).alias("new"))
-                .groupBy("key", "place").agg(F.first("title").alias("title"), F.array_sort(F.collect_list(F.struct("part", "new"))).alias("parts"))
-                .select("key", "place", F.concat("title", F.array_join("parts.new", " ")).alias("new"))
+                .select("key", "place", "part", "title", "gap", as_written(F.col("surrogate"), F.col("written")).alias("new"))
+                .groupBy("key", "place").agg(F.first("title").alias("title"), F.array_sort(F.collect_list(F.struct("part", F.concat("new", "gap").alias("new")))).alias("parts"))
+                .select("key", "place", F.concat("title", F.array_join("parts.new", "")).alias("new"))
                 .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("entities")))
     private = F.coalesce(F.col(text_col).rlike(ENTITY), F.lit(False))
     rows = (docs.where(private).select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key")).join(entities, "key"))
-    between = F.split(F.col("row")[text_col], ENTITY)
+    between = F.split(F.col("row")[text_col], known_names(F.col("row")[text_col])["pattern"])
     text = F.array_join(F.zip_with(between, F.concat("entities.new", F.array(F.lit(""))), lambda kept, new: F.concat(kept, new)), "")
     replaced = rows.select(*[(text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns],
                            F.size("entities").cast("long").alias("n_replaced"))
