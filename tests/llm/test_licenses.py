@@ -48,3 +48,10 @@ def test_method_adds_labels_and_keeps_base_ones(spark):
     assert (got[1].base_labels, got[1].labels, got[1].score) == ("", "cc-by-nc", 1.0)
     assert (got[2].labels, got[2].score) == ("mit", 0.0)
     assert license_scan(docs.limit(0)).collect() == []
+
+
+def test_wrapped_notices_are_found(spark):
+    texts = {"bsd": "x\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+             "mpl": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {label: label for label in texts}

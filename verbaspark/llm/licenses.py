@@ -1,10 +1,12 @@
 """Licence notices in documents, found by an exact set-similarity join with notice templates.
 
-A text block (a line) matches a template if it holds at least a given share of the
+A text block matches a template if it holds at least a given share of the
 template's distinct words.  Words are ordered from rare to frequent over the whole
 corpus, so that a match must share one of the template's first few words; block
 length and the places of the shared word rule out most of the rest before the
 overlap is counted (prefix, length and positional filters: Xiao et al., 2008).
+In documents that match as a whole, the words are then looked for close together,
+however the notice is wrapped.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbaspark.llm.common import WORD_PATTERN, documents, lower_ascii, saved, words
+from verbaspark.llm.common import WORD_PATTERN, documents, lower_ascii, saved, small_side, words
 from verbaspark.llm.decontamination import row_key
 
+BROADCAST_ROWS = 1_000_000
 CONTAINMENT = 0.8
+SPREAD = 3  # a notice stands within so many times its template's number of words
 
 # Phrases that name a licence wherever their words stand together.
 PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("general", "public", "license")}
@@ -75,6 +79,51 @@ def matching_blocks(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
             .select("key", "block", "label", (F.col("shared") / F.size("wanted")).alias("score")).distinct())
 
 
+def notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = CONTAINMENT,
+            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(key, noticed, score): the labels of all notices in a document, on one line or several, and the best score.
+
+    A match is dropped only if a closer template explains all its words at the same place.
+    """
+    whole = matching_blocks(docs, templates, threshold, id_col, text_col, separator="(?!)").select("key").distinct()
+    known = [(label, template_words(text)) for label, text in templates]
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, found in known for w in found})])
+    placed = F.transform(words(F.col("text")), lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    hits = saved(docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+                 .join(small_side(saved(whole, "noticed"), BROADCAST_ROWS), "key", "left_semi").dropDuplicates(["key"])
+                 .select("key", F.filter(placed, lambda hit: F.array_contains(vocabulary, hit.word)).alias("hits")), "hits")
+    wanted = docs.sparkSession.createDataFrame(
+        [(label, found, ceil(threshold * len(found) - 1e-9), SPREAD * len(found)) for label, found in known],
+        "label string, wanted array<string>, needed int, reach int")
+    reach = F.col("reach")
+
+    def spot(own: Column, hit: Column, i: Column) -> Column:
+        """The template's words from this one on, each where it comes first, as near as they stand."""
+        near = F.filter(F.slice(own, i + 1, reach), lambda other: other["at"] < hit["at"] + reach)
+        held = F.array_distinct(F.transform(near, lambda other: other["word"]))
+        last = F.array_max(F.transform(held, lambda word: F.element_at(near, F.array_position(F.transform(near, lambda o: o["word"]), word).cast("int"))["at"]))
+        return F.struct(hit["at"].alias("first"), last.alias("last"), held.alias("held"))
+
+    meet = lambda a, b: (a["first"] <= b["last"]) & (b["first"] <= a["last"])
+    fuller = lambda a, b: ((F.size(a["held"]) > F.size(b["held"])) |
+                           ((F.size(a["held"]) == F.size(b["held"])) & (a["last"] - a["first"] < b["last"] - b["first"])))
+    around = lambda spots, i, n: F.slice(spots, F.greatest(i - n, F.lit(0)) + 1, 2 * n + 1)
+    own = F.filter("hits", lambda hit: F.array_contains("wanted", hit["word"]))
+    rows = (hits.crossJoin(F.broadcast(wanted)).withColumn("own", own).where(F.size("own") >= F.col("needed"))
+            .select("key", "label", "wanted", "needed", "reach", F.transform("own", lambda hit, i: spot(F.col("own"), hit, i)).alias("spots"))
+            .withColumn("spots", F.filter("spots", lambda s: F.size(s["held"]) >= F.col("needed"))))
+    best = F.filter("spots", lambda s, i: ~F.exists(around(F.col("spots"), i, reach), lambda other: meet(s, other) & fuller(other, s)))
+    found = (rows.select("key", "label", F.size("wanted").alias("n"), F.explode(best).alias("spot"))
+             .select("key", F.struct("spot.first", "spot.last", "spot.held", "label", (F.size("spot.held") / F.col("n")).alias("score")).alias("spot"))
+             .groupBy("key").agg(F.array_sort(F.collect_set("spot")).alias("spots")))
+    width = SPREAD * max(len(words) for _, words in known) * len(known)  # more spots never start within reach of each other
+    covers = lambda a, b: 2 * (F.least(a["last"], b["last"]) - F.greatest(a["first"], b["first"]) + 1) > b["last"] - b["first"] + 1
+    explains = lambda a, b: (covers(a, b) & (F.size(F.array_except(b["held"], a["held"])) == 0) &
+                             ((F.size(a["held"]) > F.size(b["held"])) | (a["score"] > b["score"])))
+    left = F.filter("spots", lambda s, i: ~F.exists(around(F.col("spots"), i, F.lit(width)), lambda other: explains(other, s)))
+    return found.select("key", left.alias("spots")).select("key", F.array_distinct("spots.label").alias("noticed"), F.array_max("spots.score").alias("score"))
+
+
 def phrase_places(text: Column, phrases: dict[str, tuple[str, ...]] = PHRASES) -> Column:
     """Array of (place, label) for every phrase of two or three words that stands in the text."""
     found = words(text)
@@ -94,19 +143,15 @@ def phrase_places(text: Column, phrases: dict[str, tuple[str, ...]] = PHRASES) -
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence phrases and notices of every document; null text counts as empty.
 
-    A block that matches several templates counts for the closest one.
-    ``score`` is the largest share of a template's words that one block holds, 0 below the threshold.
+    ``score`` is the largest share of a template's words that stand together, 0 below the threshold.
     """
-    notices = (matching_blocks(docs, id_col=id_col, text_col=text_col)
-               .groupBy("key", "block").agg(F.max(F.struct("score", "label")).alias("best"))
-               .groupBy("key").agg(F.collect_set("best.label").alias("noticed"), F.max("best.score").alias("score")))
     text = lower_ascii(F.col(text_col))
     none = F.array().cast("array<struct<place:bigint,label:string>>")
     base = docs.select(F.col(id_col), row_key(id_col, text_col).alias("key"),
                        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
                        F.when(text.contains("license"), phrase_places(F.col(text_col))).otherwise(none).alias("places"))
     join_labels = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    return (base.join(notices, "key", "left")
+    return (base.join(notices(docs, id_col=id_col, text_col=text_col), "key", "left")
             .select(id_col, "n_words", F.size("places").cast("long").alias("n_base"),
                     F.array_min("places.place").alias("first_word"), F.array_max("places.place").alias("last_word"),
                     join_labels(F.col("places.label")).alias("base_labels"),
