@@ -55,3 +55,12 @@ def test_wrapped_notices_are_found(spark):
              "mpl": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {label: label for label in texts}
+
+
+def test_every_notice_of_a_line_counts_but_no_weaker_variant(spark):
+    bsd, by = (next(text for label, text in TEMPLATES if label == name) for name in ("bsd", "cc-by"))
+    texts = {"bsd,cc-by": f"{bsd}. {by}", "cc-by": "Licensed under CC BY 4.0.", "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+             "cc-by,cc-by-nc": "Licensed under CC BY 4.0. Licensed under CC BY-NC 4.0.",
+             "cc-by-nc,cc-by-sa": "Licensed under CC BY-SA 4.0. Licensed under CC BY-NC 4.0."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {label: label for label in texts}
