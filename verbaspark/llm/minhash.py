@@ -67,7 +67,7 @@ def fingerprint(hashes: np.ndarray) -> np.ndarray:
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def text_fingerprint(text: pa.Array) -> pa.Array:
     """Fingerprint of each text, an array of longs.  Null counts as empty; equal texts have equal fingerprints."""
-    words = [fingerprint(shingle_hashes(t)) for t in texts(text)]
+    words = [fingerprint(shingle_hashes(t)) for t in texts(text.cast(pa.binary()))]
     values = np.concatenate(words) if words else np.zeros(0, dtype=np.uint64)
     return pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * (BINS // BINS_IN_WORD)), pa.array(values.view(np.int64)))
 
