@@ -1,7 +1,12 @@
 """Topic jobs obey their laws: weights sum to 1, the topic is the arg-max, words are ranked."""
 
+import math
+
+import pytest
+
 from tests.conftest import data_dir
-from verbaspark.plans.articles import articles_lda_topics, articles_topic_weights
+from verbaspark.operators.topics import fold_rare_terms
+from verbaspark.plans.articles import articles_lda_topics, articles_topic_count, articles_topic_weights, content_articles
 
 
 def test_article_topic_weights_sum_to_one_and_topic_is_argmax(spark):
@@ -19,3 +24,24 @@ def test_topic_words_are_ranked_and_distinct(spark):
         words = sorted((r for r in rows if r.topic == t), key=lambda r: r["rank"])
         assert len({w.term for w in words}) == 5
         assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_count_follows_from_coherence(spark, folder):
+    rows = articles_topic_count(spark, data_dir(folder)).collect()
+    assert sorted((r.k, r.topic) for r in rows) == [(k, t) for k in range(2, 7) for t in range(k)]
+    docs = [set(r.words) for r in content_articles(spark, data_dir(folder)).collect()]
+    having = lambda *terms: sum(all(t in words for t in terms) for words in docs)
+    for r in rows:
+        assert len(set(r.terms)) == 5
+        pairs = [math.log((having(a, b) + 1) / having(a)) for i, a in enumerate(r.terms) for b in r.terms[i + 1:]]
+        assert r.coherence == pytest.approx(sum(pairs) / 10)
+    means = {k: sum(r.coherence for r in rows if r.k == k) / k for k in range(2, 7)}
+    assert {r.k for r in rows if r.chosen} == {max(means, key=means.get)} and all(r.chosen for r in rows if r.k == max(means, key=means.get))
+
+
+def test_rare_terms_share_names_beyond_the_vocabulary_limit(spark):
+    docs = spark.createDataFrame([(["often", "often", "some", f"rare{i}"],) for i in range(20)], "words array<string>")
+    folded = [r.words for r in fold_rare_terms(docs, "words", 2, 4).collect()]
+    assert all(w[:3] == ["often", "often", "some"] and w[3] in {"#0", "#1", "#2", "#3"} for w in folded)
+    assert fold_rare_terms(docs, "words", 22, 4) is docs

@@ -22,19 +22,21 @@ from verbaspark.functions.text import (basic_tokens, keep_alnum, lower_split, mi
 from verbaspark.operators.classify import compare_models
 from verbaspark.operators.features import HASH_BUCKETS, fit_hashed_tfidf
 from verbaspark.operators.curate import latest_per_key, upsert_latest, write_table
+from verbaspark.operators.links import link_influence
 from verbaspark.operators.lexicon import token_filter, top_words, with_content_words, with_value
 from verbaspark.operators.sentiment import tone, with_polarity
 from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
-from verbaspark.session import table_dir, work_dir
+from verbaspark.session import stored, table_dir, work_dir
 
 POST_KEY = ["tweet_id", "campaign"]
 CAMPAIGN_LABELS = {"maple": 0, "cedar": 1}
 SAMPLE_FRACTION = 0.2
 TRAIN_FRACTION = 0.8
 SEED = 100
+MENTION = "(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 UPSERT_CUTOFF = "2026-11-15 00:00:00+00:00"
 
 
@@ -281,6 +283,21 @@ def campaign_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
         F.round(2 * score, 6).alias("score"))
 
 
+def mentions(posts: DataFrame) -> DataFrame:
+    """(source, target): every account and each other account it mentions, lower-cased, once."""
+    author = F.lower("user_handle")
+    named = F.explode(F.regexp_extract_all(F.lower("tweet"), F.lit(MENTION), F.lit(1)))
+    return posts.select(author.alias("source"), named.alias("target")).where("source <> target").distinct()
+
+
+def tweets_mention_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every account that posts or is mentioned, in the network of mentions; adds up to 1."""
+    posts = tweets(spark, folder).select("user_handle", "tweet")
+    links = stored(mentions(posts), "mentions")
+    accounts = posts.select(F.lower("user_handle").alias("handle")).union(links.select("target")).distinct()
+    return link_influence(accounts, links).withColumnRenamed("linked_by", "mentioned_by")
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 _ROW = "SELECT tweet_id, collected_at, campaign, {expr} AS {name} FROM tweets"

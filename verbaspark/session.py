@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "verbaspark", master: str | None = None,
@@ -74,3 +74,10 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)  # the former is the same in every session
     return "/".join([root.rstrip("/"), "verbaspark", "tables", name, tag])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and read it back, for steps that use it more than once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
