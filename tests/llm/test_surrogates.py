@@ -48,6 +48,20 @@ def test_distinct_values_never_share_a_surrogate(spark):
     assert got.join(names.select(F.col("value").alias("surrogate")), "surrogate").isEmpty()
 
 
+def test_texts_of_any_length_are_searched(spark):
+    got = replaced(spark, ["Mr " + "Anna " * 100_000 + "left", "a@b" + ".c" * 100_000 + " wrote", "Mr " + " ".join(f"A{'b' * (i % 40)}{'c' * (i // 40)}" for i in range(800))])
+    assert "Anna" not in got[0] and got[0].endswith(" left") and len(set(got[0].split()[1:-1])) <= 2
+    assert got[1].endswith(" wrote") and len(got[1]) < 100 and "Abbb" not in got[2]
+
+
+def test_short_numbers_run_out_but_stay_distinct(spark):
+    """More than half of all numbers of three digits are taken."""
+    numbers = spark.range(100, 700).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("value"))
+    got = {r.value: r.surrogate for r in assign(numbers, "k").collect()}
+    assert len(set(got.values())) == 600 and not set(got) & set(got.values())
+    assert replaced(spark, ["+12345 points"]) == {0: "+12345 points"}
+
+
 def test_odd_rows(spark, odd_documents):
     got = replace_personal_data(odd_documents, "k")
     assert sorted(map(str, got.drop("n_replaced").collect())) == sorted(map(str, odd_documents.collect()))

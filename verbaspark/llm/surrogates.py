@@ -15,20 +15,23 @@ from verbaspark.llm.decontamination import row_key
 # Forms of address, by the gender they state.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"),
           "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")}
+# Groups repeat possessively throughout: other repetitions take stack space for every turn, which long texts exhaust.
 TITLE = rf"(?<!\p{{L}})(?:{'|'.join(TITLES['f'] + TITLES['m'])})\.? "
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"(?<![\p{N}.])\p{Nd}{1,3}(?:\.\p{Nd}{1,3}){3}(?!\.?\p{N})"
 ACCOUNT = r"(?<!\p{N})\p{Nd}{4}(?:[ -]?\p{Nd}{4}){2}[ -]?\p{Nd}{1,7}(?!\p{N})"
 PHONE = r"(?<!\p{N})(?:\+\p{Nd}{1,3}[ .-]?)?(?:\(\p{Nd}{2,4}\)|\p{Nd}{3})[ .-]?\p{Nd}{3}[ .-]\p{Nd}{4}(?!\p{N})"
-INTERNATIONAL = r"(?<!\p{N})\+\p{Nd}{1,3}(?:[ .-]?\(?\p{Nd}{2,4}\)?){2,5}(?!\p{N})"
+INTERNATIONAL = r"(?<!\p{N})\+(?=(?:[ .()-]{0,3}\p{Nd}){7})\p{Nd}{1,3}(?:[ .-]?\(?\p{Nd}{2,4}\)?){2,5}(?!\p{N})"
 # Names of any number of words: initials, hyphens, apostrophes before a capital, and particles, which stay as they are.
 PARTICLES = r"(?:(?:von|vom|van|der|den|ten|zu|zur|zum|de|del|della|di|da|do|dos|du|des|la|le|las|los|y|e|bin|ibn|al|el) |[dl]['’])*+"
 WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+"
 LEAD = TITLE + PARTICLES
-NAME = LEAD + WORD + rf"(?:(?:-|(?: |(?<=[ .]\p{{Lu}})\. ?){PARTICLES})(?!{TITLE}){WORD})*"
+NAME = LEAD + WORD + rf"(?:(?:-|(?: |(?<=[ .]\p{{Lu}})\. ?){PARTICLES})(?!{TITLE}){WORD})*+"
 GIVEN = r"^.*[ .]"  # what stands before the family name
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, ACCOUNT, PHONE, INTERNATIONAL, NAME))
 
+SPACIOUS = 4  # attempts before the surrogate of a number may be longer than the number
+
 # Latin letters and the letters that stand for them in surrogate names of other scripts.
 LATIN, CYRILLIC, GREEK = "abdeiklmnorstuvz", "абдеиклмнорстувз", "αβδεικλμνορστυφζ"
 ONSETS, VOWELS = "bdklmnrstvz", "aeiou"
@@ -42,7 +45,7 @@ def known_names(text: Column) -> Column:
     """Struct of a text's entity pattern, which also finds its titled names where they stand alone, and the family and female names."""
     strip = lambda name: F.regexp_replace(name, "^" + LEAD, "")
     joined = lambda names: F.array_join(names, " ")
-    lower = lambda names: F.transform(all_words(joined(names)), F.lower)
+    lower = lambda names: F.array_distinct(F.transform(all_words(joined(names)), F.lower))
 
     def known(full: Column) -> Column:
         found = F.array_distinct(F.filter(all_words(joined(F.transform(full, strip))), lambda word: F.length(word) > 1))
@@ -66,20 +69,24 @@ def mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     found = (docs.where(F.col(text_col).rlike(ENTITY)).select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
              .dropDuplicates(["key"]).select("key", "text", known_names(F.col("text")).alias("known"))
              .select("key", "known.family", "known.female", F.posexplode(F.regexp_extract_all("text", F.col("known.pattern"), F.lit(0))).alias("place", "entity")))
+    alone = F.lower("entity")
+    found = found.select("key", "place", "entity", F.when(F.array_contains("family", alone), "family")
+                         .when(F.array_contains("female", alone), "female").otherwise("male").alias("alone"))
     title = F.regexp_extract("entity", "^" + LEAD, 0)
     name = F.regexp_replace("entity", "^" + LEAD, "")
     parts = F.when(title != "", F.arrays_zip(all_words(name).alias("written"), F.slice(F.split(name, WORD), F.lit(2), F.length(name)).alias("gap"))
                    ).otherwise(F.array(F.struct(F.col("entity").alias("written"), F.lit("").alias("gap"))))
     n_given = F.size(all_words(F.regexp_extract(name, GIVEN, 0)))
-    words = (found.select("key", "place", "family", "female", title.alias("title"), n_given.alias("n_given"), F.posexplode(parts).alias("part", "word"))
+    # computed before the words are taken apart, not once for each of them
+    found = found.select("key", "place", "alone", title.alias("title"), n_given.alias("n_given"), parts.alias("parts"))
+    words = (found.select("key", "place", "alone", "title", "n_given", F.posexplode("parts").alias("part", "word"))
              .select("*", "word.written", "word.gap"))
     gender = F.when(F.regexp_extract("title", r"^\p{L}+", 0).isin(*TITLES["f"]), "female").otherwise("male")
-    known = F.lower("written")
     kind = (F.when(F.col("title") != "", F.when(F.col("part") >= F.col("n_given"), "family").otherwise(gender))
             .when(F.contains("written", F.lit("@")), "email")
             .when(F.col("written").rlike(f"^{ADDRESS}$"), "address")
             .when(~F.col("written").rlike(r"^\p{L}"), "number")
-            .when(F.array_contains("family", known), "family").when(F.array_contains("female", known), "female").otherwise("male"))
+            .otherwise(F.col("alone")))
     value = F.when(F.col("kind") == "number", F.regexp_replace("written", r"\P{Nd}", "")).otherwise(F.lower("written"))
     return saved(words.withColumn("kind", kind).select("key", "place", "part", "title", "gap", "kind", value.alias("value"), "written"), "mentions")
 
@@ -105,7 +112,7 @@ def surrogate(secret: str, attempt: Column) -> Column:
     kind, value = F.col("kind"), F.col("value")
     digest = F.sha2(F.concat_ws("|", F.lit(secret), kind, value, attempt.cast("string"), F.lit(secret)), 256)
     octets = F.concat_ws(".", *[(F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)])
-    digits = F.substring(F.translate(digest, "abcdef", "024689"), F.lit(1), F.length(value))
+    digits = F.substring(F.translate(digest, "abcdef", "024689"), F.lit(1), F.length(value) + F.greatest(attempt - SPACIOUS, F.lit(0)))
     email = F.concat(F.translate(F.substring(digest, 1, 12), "0123456789", "ghijkmnpqr"), F.lit("@example."), F.substring_index(value, ".", -1))
     return F.when(kind == "number", digits).when(kind == "address", octets).when(kind == "email", email).otherwise(name_like(digest, attempt))
 
@@ -113,7 +120,8 @@ def surrogate(secret: str, attempt: Column) -> Column:
 def assign(values: DataFrame, secret: str) -> DataFrame:
     """(kind, value, surrogate) with no surrogate used twice within a kind and none that is itself a value.
 
-    Where surrogates meet, the smallest value keeps its one and the others try again.
+    Where surrogates meet, the smallest value keeps its one and the others try again.  If
+    there are more short numbers than unused ones of the same length, some become longer.
     """
     tried = saved(values.distinct().withColumn("attempt", F.lit(0)).withColumn("surrogate", surrogate(secret, F.col("attempt"))), "surrogates")
     while True:
@@ -136,7 +144,7 @@ def as_written(surrogate: Column, written: Column) -> Column:
         lambda done, char: F.when(char.rlike(r"\p{Nd}"), F.struct(
             F.concat(done.text, F.substring(done.rest, 1, 1)).alias("text"), F.substring(done.rest, F.lit(2), F.length(done.rest)).alias("rest")))
         .otherwise(F.struct(F.concat(done.text, char).alias("text"), done.rest.alias("rest"))),
-        lambda done: done.text)
+        lambda done: F.concat(done.text, done.rest))
     capitals = (F.when(F.length(written) == 1, F.upper(F.substring(surrogate, 1, 1))).when(written == F.lower(written), surrogate).when(written == F.upper(written), F.upper(surrogate))
                 .otherwise(F.initcap(surrogate)))
     return F.when(F.col("kind") == "number", digits).otherwise(capitals)
