@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,22 @@ def probability_of_one(probability: str = "probability") -> Column:
     return F.get(vector_to_array(F.col(probability)), 1)
 
 
+def calibrated(known: DataFrame, rows: DataFrame, score: str, label: str, out: str) -> DataFrame:
+    """``rows`` with ``out``: the share of positives among ``known`` rows of about that score, never falling as it rises.
+
+    Fitted by isotonic regression; ``label`` is 0 or 1.  Scores between two known ones are
+    interpolated.  With no known row ``out`` is the score itself.
+    """
+    known = known.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)).persist()
+    try:
+        if known.isEmpty():
+            return rows.withColumn(out, F.col(score))
+        model = IsotonicRegression(featuresCol=score, labelCol=label, predictionCol=out).fit(known)
+    finally:
+        known.unpersist()
+    return model.transform(rows)
+
+
 def fit_and_score(train: DataFrame, test: DataFrame, stages: list) -> tuple[PipelineModel, DataFrame]:
     """Fit feature stages and a model as one pipeline on ``train``; score ``test``."""
     model = Pipeline(stages=stages).fit(train)

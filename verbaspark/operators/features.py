@@ -73,11 +73,28 @@ def vocabulary(docs: DataFrame, key: str, tokens: str, max_size: int | None = HA
     per_doc = term_counts(docs, key, tokens)
     stats = per_doc.groupBy("term").agg(F.sum("count").alias("corpus_count"),
                                         F.count(F.lit(1)).alias("doc_count"))
-    top = stats if max_size is None else stats.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(max_size)
+    if max_size is None:
+        return numbered(stats)
+    top = stats.orderBy(F.col("corpus_count").desc(), F.col("term").asc()).limit(max_size)
     return top.withColumn("term_index", (F.row_number().over(
         Window.orderBy(F.col("corpus_count").desc(), F.col("term").asc())) - 1).cast("int"))
 
 
+def numbered(stats: DataFrame) -> DataFrame:
+    """``stats`` with ``term_index``: the place of each term by falling corpus_count, then by term.
+
+    Terms are ranked among those with the same count and first letters; only the sizes of
+    these groups are added up in one place.
+    """
+    stats = stats.withColumn("__head", F.substring("term", 1, 3))
+    group = ["corpus_count", "__head"]
+    before = Window.orderBy(F.col("corpus_count").desc(), "__head").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stats.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("term")) - 1
+    return (stats.withColumn("__place", place).join(starts, group)
+            .select("term", "corpus_count", "doc_count", (F.col("__start") + F.col("__place")).cast("int").alias("term_index")))
+
+
 def term_idf(docs: DataFrame, key: str, tokens: str, min_doc_freq: int = 0) -> DataFrame:
     """(term, doc_freq, idf) with idf = ln((N + 1) / (doc_freq + 1)), 0 below ``min_doc_freq``."""
     n_docs = docs.count()
@@ -100,19 +117,18 @@ def naive_bayes_table(train_docs: DataFrame, key: str, tokens: str, label: str,
     log_prior, log_weight) for every class and training term.
     """
     docs = train_docs.select(key, tokens, F.col(label).cast("int").alias("label")).persist()
-    idf = None
+    counts = idf = None
     try:
         n_docs = docs.count()
-        # (document, label, term) counts: the label rides along, so no join back to the documents
+        # added up per label and term before the IDF is joined, so that frequent words are no hot keys
         counts = (docs.select(key, "label", F.explode(tokens).alias("term"))
-                  .groupBy(key, "label", "term").agg(F.count(F.lit(1)).alias("count")))
-        df_counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+                  .groupBy(key, "label", "term").agg(F.count(F.lit(1)).alias("count"))
+                  .groupBy("label", "term").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("docs")).persist())
         idf_expr = F.log((F.lit(n_docs) + 1.0) / (F.col("doc_freq") + 1.0))
-        idf = df_counts.select("term", F.when(F.col("doc_freq") >= min_doc_freq, idf_expr)
-                               .otherwise(F.lit(0.0)).alias("idf")).persist()
+        idf = (counts.groupBy("term").agg(F.sum("docs").alias("doc_freq"))
+               .select("term", F.when(F.col("doc_freq") >= min_doc_freq, idf_expr).otherwise(F.lit(0.0)).alias("idf")).persist())
         n_terms = idf.count()
-        weights = (counts.join(idf, "term").groupBy("label", "term")
-                   .agg(F.sum(F.col("count") * F.col("idf")).alias("t_cw")))
+        weights = counts.join(idf, "term").select("label", "term", (F.col("count") * F.col("idf")).alias("t_cw"))
         class_docs = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
         class_tot = weights.groupBy("label").agg(F.sum("t_cw").alias("t_c"))
         k = len(labels)
@@ -132,7 +148,7 @@ def naive_bayes_table(train_docs: DataFrame, key: str, tokens: str, label: str,
         checkpoint_root(train_docs.sparkSession)
         result = result.checkpoint()
     finally:
-        docs.unpersist()
-        if idf is not None:
-            idf.unpersist()
+        for cached in (docs, counts, idf):
+            if cached is not None:
+                cached.unpersist()
     return result

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import train_part
 from verbaspark.functions.text import basic_tokens, digits_to_space, join_tokens, normalize_space
-from verbaspark.operators.classify import compare_models, probability_of_one
+from verbaspark.operators.classify import calibrated, compare_models, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
 from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashed_term_counts,
                                            naive_bayes_table, term_counts, term_idf, vocabulary)
@@ -25,7 +25,7 @@ from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import (binary_target, content_lexicon, non_content_list, parse_int_label, polarity_lexicon,
                                      table, word_list)
-from verbaspark.session import work_dir
+from verbaspark.session import stored, work_dir
 from verbaspark.sources.csv import read_csv, write_csv
 from verbaspark.sources.tables import STATEMENTS_SCHEMA
 
@@ -57,8 +57,9 @@ def labelled_documents(spark: SparkSession, folder: str, label_counts_dir: str |
     A missing target counts as 1 (authentic); other targets are parsed as
     integers and rows that are not 0 or 1 are dropped.  With
     ``label_counts_dir`` the label counts before and after filling are written.
+    The cleaned rows are stored, so that texts are cleaned once per job.
     """
-    docs = content_documents(spark, folder).where(F.col("split") == "train")
+    docs = stored(content_documents(spark, folder).where(F.col("split") == "train"), "content_statements")
     filled = F.coalesce(parse_int_label(F.col("target")), F.when(F.col("target").isNull(), F.lit(1)))
     labelled = docs.withColumn("label", filled)
     if label_counts_dir:
@@ -238,6 +239,23 @@ def statements_score_test(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("statement_id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
 
 
+def statements_calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes probabilities of the test statements, raw and corrected.
+
+    Naive Bayes is overconfident.  The labelled statements held out from its training show
+    how often a raw probability comes true, which isotonic regression turns into a
+    probability that never falls as the raw one rises.  Without such statements the raw
+    probabilities stay.
+    """
+    docs = labelled_documents(spark, folder)
+    train, held_out = docs.where("train"), docs.where("NOT train AND target IS NOT NULL")
+    features = fit_tfidf(train)
+    model = text_models(("naive_bayes",))["naive_bayes"].fit(features.transform(train))
+    score = lambda rows: model.transform(features.transform(rows)).withColumn("raw_probability", probability_of_one()).drop("features", "probability", "prediction")
+    tests = score(content_documents(spark, folder).where(F.col("split") == "test")).select("statement_id", "raw_probability")
+    return calibrated(score(held_out), tests, "raw_probability", "label", "probability")
+
+
 def statements_prediction_reasons(spark: SparkSession, folder: str, reasons: int = 5) -> DataFrame:
     """The words that speak most for (positive) or against each test statement being authentic.
 

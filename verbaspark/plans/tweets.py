@@ -24,6 +24,7 @@ from verbaspark.operators.features import HASH_BUCKETS, fit_hashed_tfidf
 from verbaspark.operators.curate import latest_per_key, upsert_latest, write_table
 from verbaspark.operators.links import link_influence
 from verbaspark.operators.lexicon import token_filter, top_words, with_content_words, with_value
+from verbaspark.operators.sampling import weighted_sample
 from verbaspark.operators.sentiment import tone, with_polarity
 from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
@@ -233,6 +234,7 @@ def two_corpus_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = work_dir(spark, "two_corpus_analysis")
     posts = content_posts(spark, folder).withColumn("label", campaign_label(F.col("campaign")).cast("double"))
+    posts = stored(posts.select(*POST_KEY, "words", "polarity", "tone", "label"), "content_posts")  # cleaned once for all that follows
     posts.select(*POST_KEY, "polarity", "tone").write.mode("overwrite").parquet(f"{out}/post_tone")
     sample = sampled_posts(posts).withColumn(
         "train", train_part(composite_key(*[F.col(c) for c in POST_KEY]), TRAIN_FRACTION))
@@ -283,6 +285,14 @@ def campaign_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
         F.round(2 * score, 6).alias("score"))
 
 
+def tweets_review_sample(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
+    """Exactly ``size`` posts for people to read, drawn with chances that grow with how often a post was shared."""
+    posts = latest_per_key(tweets(spark, folder).select("tweet_id", "collected_at", "retweet_count", "tweet"), ["tweet_id"], "collected_at")
+    posts = posts.where(F.col("tweet").rlike(r"(?U)\S"))
+    weighted = posts.select("tweet_id", (1 + F.greatest("retweet_count", F.lit(0))).alias("weight"), "tweet")
+    return weighted_sample(weighted, "tweet_id", "weight", size, "review").select("rank", "tweet_id", "weight", "tweet")
+
+
 def mentions(posts: DataFrame) -> DataFrame:
     """(source, target): every account and each other account it mentions, lower-cased, once."""
     author = F.lower("user_handle")
@@ -370,6 +380,11 @@ SELECT user_id, count_if(campaign = 'maple') AS maple_posts, count_if(campaign =
        round(avg(polarity) FILTER (campaign = 'maple'), 6) AS maple_polarity,
        round(avg(polarity) FILTER (campaign = 'cedar'), 6) AS cedar_polarity
 FROM per_post GROUP BY user_id HAVING maple_posts > 0 AND cedar_posts > 0"""
+REVIEW_SAMPLE_SQL = f"""
+WITH posts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) AS rn FROM tweets) WHERE rn = 1),
+weighted AS (SELECT tweet_id, 1 + greatest(retweet_count, 0) AS weight, tweet FROM posts WHERE len({_q.lower_split('tweet')}) > 0),
+ranked AS (SELECT row_number() OVER (ORDER BY ln({_q.unit_hash('tweet_id', 'review')} + 0.5 / 4294967296) / weight DESC, tweet_id) AS rank, * FROM weighted)
+SELECT rank::INTEGER AS rank, tweet_id, weight, tweet FROM ranked WHERE rank <= 1000"""
 DISTINCTIVE_WORDS_SQL = f"""
 WITH {_q.CONTENT_VOCABULARY.strip()},
 {_POSTS.strip()},
