@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from verbaspark.operators.classify import calibrated
 from verbaspark.operators.sketches import heavy_hitters
-from verbaspark.plans.statements import authenticity_classification, labelled_documents, statements_calibrated_scores
+from verbaspark.plans.statements import authenticity_auc_intervals, authenticity_classification, labelled_documents, statements_calibrated_scores
 from verbaspark.plans.tweets import two_corpus_analysis
 
 
@@ -53,3 +53,9 @@ def test_heavy_hitters_within_bounded_memory(spark):
     often = spark.range(5000).select(F.lit("g").alias("group"), F.concat(F.lit("f"), F.col("id") % 5).alias("item"))
     got = {r.item: r.est_count for r in heavy_hitters(rare.union(often).repartition(7), "group", "item", 5, tracked=512).collect()}
     assert set(got) == {f"f{i}" for i in range(5)} and all(abs(n - 1000) <= 25_000 * 3.5 / 512 for n in got.values())
+
+
+def test_authenticity_intervals(spark):
+    rows = authenticity_auc_intervals(spark, data_dir("sf0.01")).collect()
+    assert len(rows) == 3 and sum(r.best_share for r in rows) == pytest.approx(1)
+    assert all(r.auc_low <= r.auc <= r.auc_high and r.n_pos > 0 < r.n_neg for r in rows)

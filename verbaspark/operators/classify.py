@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verbaspark.operators.evaluate import auc_value
+from verbaspark.session import stored
 
 AUC_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -46,17 +50,9 @@ def fit_and_score(train: DataFrame, test: DataFrame, stages: list) -> tuple[Pipe
     return model, model.transform(test)
 
 
-def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
-                   estimators: dict[str, Estimator], label: str = "label",
-                   feature_stages: list | None = None, fit_features=None) -> DataFrame:
-    """Fit each estimator on ``train`` and report its AUC on ``test``.
-
-    Feature stages are fitted once, on training rows only, and their output is
-    cached so that every model reads the same features without recomputing
-    the text work.  ``fit_features`` may instead be a function fitting a
-    feature model on the training rows.  Returns one row per model:
-    (model, auc, n_train, n_test).
-    """
+@contextmanager
+def prepared(train: DataFrame, test: DataFrame, feature_stages: list | None, fit_features):
+    """Both parts with features fitted on training rows, cached, and their sizes."""
     raw_train = train.persist()
     try:
         features = None
@@ -72,12 +68,36 @@ def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
     finally:
         raw_train.unpersist()
     try:
-        rows = []
+        yield train, test, n_train, n_test
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
+def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
+                   estimators: dict[str, Estimator], label: str = "label",
+                   feature_stages: list | None = None, fit_features=None) -> DataFrame:
+    """Fit each estimator on ``train`` and report its AUC on ``test``.
+
+    Feature stages are fitted once, on training rows only, and their output is
+    cached so that every model reads the same features without recomputing
+    the text work.  ``fit_features`` may instead be a function fitting a
+    feature model on the training rows.  Returns one row per model:
+    (model, auc, n_train, n_test).
+    """
+    rows = []
+    with prepared(train, test, feature_stages, fit_features) as (train, test, n_train, n_test):
         for name, est in estimators.items():
             scored = est.fit(train).transform(test)
             auc, _, _ = auc_value(scored, probability_of_one(), label)
             rows.append((name, auc, n_train, n_test))
-    finally:
-        train.unpersist()
-        test.unpersist()
     return spark.createDataFrame(rows, AUC_SCHEMA)
+
+
+def model_scores(train: DataFrame, test: DataFrame, estimators: dict[str, Estimator], key: str, label: str = "label",
+                 feature_stages: list | None = None, fit_features=None) -> DataFrame:
+    """(key, label, model, score): the probability of class 1 that each model gives each test row, stored."""
+    with prepared(train, test, feature_stages, fit_features) as (train, test, _, _):
+        scored = [est.fit(train).transform(test).select(key, label, F.lit(name).alias("model"), probability_of_one().alias("score"))
+                  for name, est in estimators.items()]
+        return stored(reduce(DataFrame.unionByName, scored), "model_scores")

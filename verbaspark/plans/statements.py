@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from verbaspark.functions.hashing import train_part
 from verbaspark.functions.text import basic_tokens, digits_to_space, join_tokens, normalize_space
-from verbaspark.operators.classify import calibrated, compare_models, probability_of_one
+from verbaspark.operators.classify import calibrated, compare_models, model_scores, probability_of_one
 from verbaspark.operators.evaluate import roc_auc
 from verbaspark.operators.features import (HASH_BUCKETS, fit_hashed_tfidf, hashed_term_counts,
                                            naive_bayes_table, term_counts, term_idf, vocabulary)
+from verbaspark.operators.intervals import auc_intervals
 from verbaspark.operators.lexicon import token_filter, with_content_words, with_value
 from verbaspark.operators.sentiment import with_polarity
 from verbaspark.plans import sql_fragments as _q
@@ -32,6 +33,7 @@ from verbaspark.sources.tables import STATEMENTS_SCHEMA
 TRAIN_FRACTION = 0.8
 SEED = 100
 MIN_DOC_FREQ = 3
+AUTHENTICITY_MODELS = ("naive_bayes", "random_forest", "gradient_boosted_trees")
 
 
 def statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +184,14 @@ def statements_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 def authenticity_classification(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes, random forest and boosted trees on content-word TF-IDF, by AUC."""
     out = work_dir(spark, "authenticity_classification")
-    return classify_statements(spark, folder, ("naive_bayes", "random_forest", "gradient_boosted_trees"),
-                               label_counts_dir=out)
+    return classify_statements(spark, folder, AUTHENTICITY_MODELS, label_counts_dir=out)
+
+
+def authenticity_auc_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the AUC of each authenticity classifier could be off by chance of the test rows, and how often it is the best."""
+    docs = labelled_documents(spark, folder).select("statement_id", "words", "label", "train")
+    scores = model_scores(docs.where("train"), docs.where("NOT train"), text_models(AUTHENTICITY_MODELS), "statement_id", fit_features=fit_tfidf)
+    return auc_intervals(scores, "statement_id")
 
 
 def statements_random_forest(spark: SparkSession, folder: str) -> DataFrame:
