@@ -38,6 +38,13 @@ def test_layout_words_on_the_frame_of_a_page_keep_its_article():
     assert article_text('<div class="share"><p>All there is</p></div>', "") == "All there is"
 
 
+def test_only_hidden_elements_are_hidden_and_articles_keep_their_headline():
+    page = ('<body><header>Site {0}</header><article title="The hidden garden" data-note="display: none"><header><h1>{0}</h1></header><p>Text {0}</p>'
+            '<p hidden>No {0}</p><p style="color: red; display : none">No</p><p aria-hidden="true">No</p><p class="x" HIDDEN="">No</p></article></body>')
+    path = article_path(aligned(stream(blocks(page.format(w))) for w in ("red", "green")))
+    assert article_text(page.format("blue"), path) == "blue\n\nText blue"
+
+
 def test_article_is_found_without_an_article_element():
     path = article_path(aligned(stream(blocks(BOXES.format(w))) for w in ("a", "b", "c")))
     text = article_text(BOXES.format("z"), path)

@@ -37,6 +37,7 @@ TOKEN = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^"'<>]|"[^"]*"|'[^']*')*)(?:>|\Z)|(?P<text>[^<]+|<)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -69,8 +70,18 @@ class Part:
     optional: bool = False
 
 
-def is_furniture(tag: str, attrs: str) -> bool:
-    return tag in FURNITURE or bool(attrs and HIDDEN.search(attrs))
+def is_hidden(attrs: str) -> bool:
+    """Whether attributes hide an element; what other attributes say, such as a title with the word hidden, does not."""
+    if not HIDDEN.search(attrs):
+        return False
+    values = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attrs)}
+    return ("hidden" in values or values.get("aria-hidden", "").strip() == "true"
+            or "display:none" in "".join(values.get("style", "").split()))
+
+
+def is_furniture(tag: str, attrs: str, in_article: bool = False) -> bool:
+    """Whether an element never belongs to the article; the header inside an article holds its headline and does."""
+    return (tag in FURNITURE and not (in_article and tag == "header")) or bool(attrs and is_hidden(attrs))
 
 
 def is_marked(tag: str, attrs: str) -> bool:
@@ -111,7 +122,7 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br":
             held.append(" ")
         elif tag and not token["end"]:
-            bad = -1 if is_furniture(tag, token["attrs"]) else 0
+            bad = -1 if is_furniture(tag, token["attrs"], any(name == "article" for name, _ in stack)) else 0
             if not bad and is_marked(tag, token["attrs"]):
                 bad = n_marked = n_marked + 1
             if tag not in INLINE or bad:
