@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verbaspark.functions.times import utc_day
 from verbaspark.operators.classify import probability_of_one
 from verbaspark.plans.signals import STATUS_VALID, labelled_points, signal_status
 from verbaspark.sources.tables import SIGNALS_SCHEMA
@@ -36,7 +37,7 @@ def validate_signals(spark: SparkSession, source_dir: str, out_dir: str, checkpo
     spark.createDataFrame([], SEEN_SCHEMA).write.mode("ignore").parquet(seen_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("recorded_day", F.to_date("recorded_at"))
+        batch = batch.withColumn("recorded_day", utc_day(F.col("recorded_at")))
         first = (batch.withColumn("_r", F.row_number().over(
             Window.partitionBy(*READING).orderBy("received_at", "signal_id")))
             .where(F.col("_r") == 1).drop("_r"))
