@@ -1,7 +1,7 @@
-import re
+import random
 
 from verbaspark.llm.decontamination import row_key
-from verbaspark.llm.licenses import PHRASES, TEMPLATES, document_licenses, license_scan, matching_blocks, template_words
+from verbaspark.llm.licenses import BLOCK, PHRASES, TEMPLATES, document_licenses, license_scan, matching_blocks, template_hits, template_words
 from tests.conftest import data_dir
 from tests.llm.test_decontamination import split
 
@@ -23,23 +23,45 @@ def test_base_columns_match_plain_search(spark, odd_documents):
     assert sorted((tuple(r)[:6] for r in license_scan(odd).collect()), key=str) == want
 
 
+def blocks(text: str | None) -> list[list[str]]:
+    found = split(text)
+    return [found[start:start + BLOCK] for start in range(0, len(found), BLOCK // 2)]
+
+
 def test_join_finds_every_block_above_the_threshold(spark):
+    filler = " ".join(f"w{i}" for i in range(100))
     texts = [text for _, text in TEMPLATES] + [
         "released today under an MIT style license", "Released under MIT", "the terms of this file and the public license version 2 0 mozilla",
-        "first line\nLicensed under the Apache License, Version 3\nlast", "nothing here", None]
+        "first line\nLicensed under the Apache License, Version 3\nlast", "nothing here", None, f"{filler} apache {filler} license 2 0 {filler}",
+        f"{filler} the bsd w w w\nw license under {filler} {filler} Mozilla\n\n public {filler[:150]} license"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     keys = {r.key: r.doc_id for r in docs.select("doc_id", row_key("doc_id", "text").alias("key")).collect()}
+    hits = template_hits(docs)
     for threshold in (0.5, 0.8, 1.0):
         want = set()
         for i, text in enumerate(texts):
-            for b, line in enumerate((text or "").split("\n")):
-                for label, template in TEMPLATES:
+            for b, block in enumerate(blocks(text)):
+                for number, (label, template) in enumerate(TEMPLATES):
                     known = template_words(template)
-                    share = len(set(known) & set(split(line))) / len(known)
+                    share = len(set(known) & set(block)) / len(known)
                     if share >= threshold:
-                        want.add((i, b, label, round(share, 9)))
-        got = matching_blocks(docs, threshold=threshold).collect()
-        assert {(keys[r.key], r.block, r.label, round(r.score, 9)) for r in got} == want
+                        want.add((i, b, number, label, round(share, 9)))
+        got = matching_blocks(hits, threshold=threshold).collect()
+        assert {(keys[r.key], r.block, r.template, r.label, round(r.score, 9)) for r in got} == want and len(got) == len(want)
+
+
+def test_labels_are_those_of_all_matching_blocks(spark):
+    """With templates that share no words, none accounts for another."""
+    templates = [("a", "one two three four five"), ("b", "six seven eight"), ("c", "nine ten")]
+    rng = random.Random(5)
+    known = [w for _, text in templates for w in text.split()]
+    texts = [" ".join(rng.choice(known) if rng.random() < 0.08 else "x" for _ in range(rng.choice([5, 60, 130, 400]))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: (r.labels, round(r.score, 9)) for r in license_scan(docs, templates=templates).collect()}
+    for i, text in enumerate(texts):
+        shares = [(len(set(t.split()) & set(block)) / len(t.split()), label) for block in blocks(text) for label, t in templates]
+        match = [(share, label) for share, label in shares if share >= 0.8]
+        assert got[i] == (",".join(sorted({label for _, label in match})), round(max(match, default=(0.0,))[0], 9))
 
 
 def test_method_adds_labels_and_keeps_base_ones(spark):
@@ -64,3 +86,12 @@ def test_every_notice_of_a_line_counts_but_no_weaker_variant(spark):
              "cc-by-nc,cc-by-sa": "Licensed under CC BY-SA 4.0. Licensed under CC BY-NC 4.0."}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {label: label for label in texts}
+
+
+def test_words_of_a_notice_may_stand_apart_and_repeat(spark):
+    bsd = next(text for label, text in TEMPLATES if label == "bsd")
+    texts = {"bsd": " and so on it goes ".join(bsd.split()[:13]), "cc-by-nc": "Licensed under CC BY-NC 4.0.\nOther words follow here.\n" * 40,
+             "lgpl": "GNU Lesser General Public\nLicense", "apache,gpl": "Apache License, Version 2.0, or GNU General\nPublic License"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {r.doc_id: r.labels for r in license_scan(docs).collect()}
+    assert got == {label: label for label in texts} | {"lgpl": "gpl,lgpl"}
