@@ -1,7 +1,7 @@
 import random
 
 from verbaspark.llm.decontamination import row_key
-from verbaspark.llm.licenses import BLOCK, PHRASES, TEMPLATES, document_licenses, license_scan, matching_blocks, template_hits, template_words
+from verbaspark.llm.licenses import BLOCK, NAME_WORDS, PHRASES, TEMPLATES, document_licenses, license_scan, matching_blocks, template_hits, template_words
 from tests.conftest import data_dir
 from tests.llm.test_decontamination import split
 
@@ -28,6 +28,12 @@ def blocks(text: str | None) -> list[list[str]]:
     return [found[start:start + BLOCK] for start in range(0, len(found), BLOCK // 2)]
 
 
+def share(template: list[str], block: list[str]) -> float:
+    """The share of a template's words in a block; of a name's, in as many words side by side."""
+    n = len(template) if len(template) <= NAME_WORDS else len(block)
+    return max(len(set(template) & set(block[i:i + n])) for i in range(len(block))) / len(template)
+
+
 def test_join_finds_every_block_above_the_threshold(spark):
     filler = " ".join(f"w{i}" for i in range(100))
     texts = [text for _, text in TEMPLATES] + [
@@ -43,24 +49,23 @@ def test_join_finds_every_block_above_the_threshold(spark):
             for b, block in enumerate(blocks(text)):
                 for number, (label, template) in enumerate(TEMPLATES):
                     known = template_words(template)
-                    share = len(set(known) & set(block)) / len(known)
-                    if share >= threshold:
-                        want.add((i, b, number, label, round(share, 9)))
+                    if share(known, block) >= threshold:
+                        want.add((i, b, number, label, round(share(known, block), 9)))
         got = matching_blocks(hits, threshold=threshold).collect()
         assert {(keys[r.key], r.block, r.template, r.label, round(r.score, 9)) for r in got} == want and len(got) == len(want)
 
 
 def test_labels_are_those_of_all_matching_blocks(spark):
     """With templates that share no words, none accounts for another."""
-    templates = [("a", "one two three four five"), ("b", "six seven eight"), ("c", "nine ten")]
+    templates = [("a", "one two three four five six seven"), ("b", "b1 b2 b3 b4 b5 b6"), ("c", "nine ten")]
     rng = random.Random(5)
     known = [w for _, text in templates for w in text.split()]
-    texts = [" ".join(rng.choice(known) if rng.random() < 0.08 else "x" for _ in range(rng.choice([5, 60, 130, 400]))) for _ in range(150)]
+    texts = [" ".join(rng.choice(known) if rng.random() < 0.12 else "x" for _ in range(rng.choice([5, 60, 130, 400]))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {r.doc_id: (r.labels, round(r.score, 9)) for r in license_scan(docs, templates=templates).collect()}
     for i, text in enumerate(texts):
-        shares = [(len(set(t.split()) & set(block)) / len(t.split()), label) for block in blocks(text) for label, t in templates]
-        match = [(share, label) for share, label in shares if share >= 0.8]
+        shares = [(share(t.split(), block), label) for block in blocks(text) for label, t in templates]
+        match = [(part, label) for part, label in shares if part >= 0.8]
         assert got[i] == (",".join(sorted({label for _, label in match})), round(max(match, default=(0.0,))[0], 9))
 
 
@@ -95,3 +100,10 @@ def test_words_of_a_notice_may_stand_apart_and_repeat(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     got = {r.doc_id: r.labels for r in license_scan(docs).collect()}
     assert got == {label: label for label in texts} | {"lgpl": "gpl,lgpl"}
+
+
+def test_short_words_near_a_notice_make_no_licence(spark):
+    """German 'mit' before a notice of another licence, made up for the test."""
+    texts = {"apache": "und mit der\nLicensed under the Apache License, Version 2.0.", "cc-by-nc": "nd on the nd.\nLicensed under CC BY-NC 4.0."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan(docs).collect()} == {label: label for label in texts}

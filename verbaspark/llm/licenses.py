@@ -6,7 +6,8 @@ a template if it holds at least a given share of the template's distinct words.
 ordered from rare to frequent over the whole corpus, so that a match must share one of the
 template's first few words; the block's number of words and the places of the shared word
 rule out most of the rest before the overlap is counted (prefix, length and positional
-filters: Xiao et al., 2008).
+filters: Xiao et al., 2008).  Short templates are names of licences; for these only words
+side by side count, since a few short words soon meet in a block by chance.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from verbaspark.llm.decontamination import row_key
 BROADCAST_ROWS = 1_000_000
 CONTAINMENT = 0.8
 BLOCK = 128  # words; a notice spread over up to half as many is never cut
+NAME_WORDS = 5  # templates of so many distinct words or fewer are names, whose words stand side by side
 
 # Phrases that name a licence wherever their words stand together.
 PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("general", "public", "license")}
@@ -30,7 +32,7 @@ PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("
 TEMPLATES = [
     ("mit", "under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Apache License 2.0"),
+    ("apache", "Apache License, Version 2.0"),
     ("gpl", "GNU General Public License"),
     ("lgpl", "GNU Lesser General Public License"),
     ("agpl", "GNU Affero General Public License"),
@@ -71,7 +73,7 @@ def matching_blocks(hits: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
     """(key, block, template, label, shared, score): every block that holds at least ``threshold`` of a template's words.
 
     ``hits`` comes from ``template_hits``; ``templates`` is a short list of (label, text).  Block b begins at word
-    b * BLOCK / 2; ``shared`` lists the template's words in it.
+    b * BLOCK / 2; ``shared`` lists the template's words in it; for a name, the most of them that stand within as many words.
     """
     known = [(label, template_words(text)) for label, text in templates]
     frequency = {r.word: r["n"] for r in hits.select(F.explode("hits.word").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
@@ -93,13 +95,19 @@ def matching_blocks(hits: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
              .where("block >= 0"))
     inside = F.filter("near", lambda h: (h["at"] >= F.col("block") * half) & (h["at"] < F.col("block") * half + BLOCK))
     ranked = F.array(*[F.lit(w) for w in order({w for _, found in known for w in found})])
-    held = spots.select("key", "block", "word", F.array_intersect(ranked, F.transform(inside, lambda h: h.word)).alias("held"))
+    held = (spots.select("key", "block", "word", inside.alias("inside"))
+            .withColumn("held", F.array_intersect(ranked, F.transform("inside", lambda h: h.word))))
     at = F.array_position("held", F.col("word")) - 1
     possible = F.least(F.size("wanted") - F.col("place"), F.size("held") - at) + F.least(F.col("place"), at)
+    size = F.size("wanted")
+    beside = lambda h: F.transform(F.filter("inside", lambda g: (g["at"] >= h["at"]) & (g["at"] < h["at"] + size)), lambda g: g["word"])
+    runs = F.transform("inside", lambda h: F.array_intersect("wanted", beside(h)))
+    together = F.array_max(F.transform(runs, lambda run: F.struct(F.size(run).alias("n"), run.alias("run"))))["run"]
+    shared = F.when(size <= NAME_WORDS, together).otherwise(F.array_intersect("wanted", "held"))
     return (held.join(F.broadcast(prefixes), "word")  # one row per word of the templates' prefixes
             .where((F.size("held") >= F.col("needed")) & (possible >= F.col("needed")))
-            .withColumn("shared", F.array_intersect("wanted", "held")).where(F.size("shared") >= F.col("needed"))
-            .select("key", "block", "template", "label", "shared", (F.size("shared") / F.size("wanted")).alias("score")).distinct())
+            .withColumn("shared", shared).where(F.size("shared") >= F.col("needed"))
+            .select("key", "block", "template", "label", "shared", (F.size("shared") / size).alias("score")).distinct())
 
 
 def closest(found: Column, hits: Column) -> Column:
