@@ -19,9 +19,14 @@ from verbaspark.llm.quality import fit_quality, keep_documents, trusted_document
 BROADCAST_ROWS = 1_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids`` (doc_id); rows without an id stay."""
-    return docs.join(small_side(saved(ids.distinct(), "dropped"), BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a stored table with a number for each row in ``__row``, since ids may be missing or repeated."""
+    return saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``numbered`` documents without the rows whose ``__row`` is in ``rows``."""
+    return docs.join(small_side(saved(rows, "dropped"), BROADCAST_ROWS), "__row", "left_anti").drop("__row")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +41,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    found = near_duplicates(docs, shingle_words=4, max_distance=4)
-    return without(docs, found.where("id <> component_id").select(F.col("id").alias("doc_id")))
+    """Keep one document, that with the smallest id, of each group of near duplicates; one without an id only if none has one."""
+    rows = numbered(docs)
+    found = near_duplicates(rows, shingle_words=4, max_distance=4, id_col="__row").select(F.col("id").alias("__row"), "component_id")
+    known = saved(found.join(rows.select("__row", "doc_id"), "__row"), "groups")
+    first = known.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")).alias("first"), F.count("*").alias("n"))
+    others = known.join(first.where("n > 1"), "component_id").where("__row <> first.__row")
+    return without(rows, others.select("__row"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, documents(spark, sf_dir, "benchmark"))
-    return without(docs, found.where("n_hit > 0").select("doc_id"))
+    rows = numbered(docs)
+    found = contamination(rows, documents(spark, sf_dir, "benchmark"), id_col="__row")
+    return without(rows, found.where("n_hit > 0").select("__row"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
