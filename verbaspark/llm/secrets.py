@@ -1,7 +1,8 @@
 """Credentials in documents: candidate strings judged by a random forest.
 
-Any long run of letters, digits and key characters is a candidate.  Most are harmless
-(digests, ids, long words), so a forest trained on labelled findings decides from the
+Any long run of letters, digits and key characters is a candidate, and after a word that
+names a credential any string, however short and whatever its characters.  Most are harmless
+(digests, ids, words), so a forest trained on labelled findings decides from the
 candidate's length, how often its characters change class, how much of it is made of
 dictionary words, the path it was found under and the words around it.
 """
@@ -22,13 +23,18 @@ MAX_FINDINGS = 20_000  # labelled findings used for training, at most
 BROADCAST_ROWS = 1_000_000
 NEIGHBOURS = 60  # characters before a candidate that are looked at
 
-CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
 CLASS_CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z0-9])(?=[+/_-])"
 # Words that name a credential, that name a digest or id, and parts of paths that hold examples.
 CREDENTIAL_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|auth|bearer)"
+# A string after a credential word and white space, '=', ':' or '=>'; the first test rules out most places at once.
+NAMED = r"(?<=[\s=:>\"'])(?<=" + CREDENTIAL_WORDS + r"""["']?\s{0,2}[=:]{0,2}>?\s{0,2}["']?)(?![\s=:>"'])[^\s"']{3,}(?<![.,;)])"""
+LONG = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}(?![\p{L}\p{N}])"
+CANDIDATE = f"{NAMED}|{LONG}"
+KEY_FORMAT = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_)"  # how access keys of well-known services begin
 HARMLESS_WORDS = r"(?i)(?:sha\d*|md5|digest|checksum|hash|commit|revision|uuid|guid|version|order|invoice|isbn)"
 EXAMPLE_PATH = r"(?i)(?:test|example|sample|mock|fixture|docs?)(?:[/_.-]|$)"
-FEATURES = ["length", "changes", "digits", "capitals", "dictionary", "example_path", "credential_word", "harmless_word", "assigned", "quoted"]
+FEATURES = ["length", "changes", "digits", "capitals", "dictionary", "example_path", "credential_word", "harmless_word", "assigned", "quoted",
+            "symbols", "key_format"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
@@ -57,6 +63,7 @@ def features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     return (findings.join(covered, "candidate", "left")
             .withColumn("length", F.length(text).cast("double")).withColumn("changes", share(CLASS_CHANGE))
             .withColumn("digits", share("[0-9]")).withColumn("capitals", share("[A-Z]"))
+            .withColumn("symbols", share("[^A-Za-z0-9]")).withColumn("key_format", flag(text.rlike(KEY_FORMAT)))
             .withColumn("dictionary", F.coalesce(F.col("covered") / F.length(text), F.lit(0.0)))
             .withColumn("example_path", flag(F.col("path").rlike(EXAMPLE_PATH)))
             .withColumn("credential_word", flag(F.col("before").rlike(CREDENTIAL_WORDS + r"\P{L}{0,8}$")))
