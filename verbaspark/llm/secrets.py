@@ -54,7 +54,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the forest's features to rows with path, before, candidate and after.  ``dictionary`` has one column of words."""
     text = F.col("candidate")
-    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.length(text)
+    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
     known = small_side(dictionary.select(F.lower(dictionary.columns[0]).alias("word")).where("length(word) >= 3").distinct(), BROADCAST_ROWS)
     runs = findings.select("candidate").distinct().select("candidate", F.explode(F.regexp_extract_all(
         F.regexp_replace("candidate", r"(?<=[a-z])(?=[A-Z])", " "), F.lit("[A-Za-z]{3,}"), F.lit(0))).alias("run"))
@@ -64,7 +64,7 @@ def features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("length", F.length(text).cast("double")).withColumn("changes", share(CLASS_CHANGE))
             .withColumn("digits", share("[0-9]")).withColumn("capitals", share("[A-Z]"))
             .withColumn("symbols", share("[^A-Za-z0-9]")).withColumn("key_format", flag(text.rlike(KEY_FORMAT)))
-            .withColumn("dictionary", F.coalesce(F.col("covered") / F.length(text), F.lit(0.0)))
+            .withColumn("dictionary", F.coalesce(F.col("covered") / F.greatest(F.length(text), F.lit(1)), F.lit(0.0)))
             .withColumn("example_path", flag(F.col("path").rlike(EXAMPLE_PATH)))
             .withColumn("credential_word", flag(F.col("before").rlike(CREDENTIAL_WORDS + r"\P{L}{0,8}$")))
             .withColumn("harmless_word", flag(F.col("before").rlike(HARMLESS_WORDS + r"\P{L}{0,8}$")))
