@@ -40,9 +40,11 @@ FEATURES = ["length", "changes", "digits", "capitals", "dictionary", "example_pa
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """(id, key, place, path, before, candidate, after): every candidate and the text beside it; null text has none."""
     text = F.col(text_col)
-    found = docs.where(text.rlike(CANDIDATE)).select(
+    named = text.rlike(CREDENTIAL_WORDS)  # few texts hold such a word; in the others only long strings can match
+    search = lambda find: F.when(named, find(CANDIDATE)).otherwise(find(LONG))
+    found = docs.where(named | text.rlike(LONG)).select(
         F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.col(path_col).cast("string").alias("path"),
-        F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(text, CANDIDATE).alias("between"))
+        search(lambda p: F.regexp_extract_all(text, F.lit(p), F.lit(0))).alias("found"), search(lambda p: F.split(text, p)).alias("between"))
     sides = F.transform("between", lambda s: F.struct(
         F.substring(s, F.greatest(F.length(s) - NEIGHBOURS, F.lit(0)) + 1, F.lit(NEIGHBOURS)).alias("end"),
         F.substring(s, 1, 2).alias("start")))
