@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from verbaspark.functions.hashing import train_part
 from verbaspark.functions.stemming import porter_stem, porter_stem_tokens
-from verbaspark.functions.text import (is_blank, keep_alnum, lower_split, normalize_space,
+from verbaspark.functions.text import (basic_tokens, is_blank, keep_alnum, lower_split, normalize_space,
                                        punct_to_space, strip_digits, strip_tags, strip_urls)
 from verbaspark.operators.classify import AUC_SCHEMA, compare_models, probability_of_one
 from verbaspark.operators.evaluate import auc_value
 from verbaspark.operators.lexicon import token_filter
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import binary_target, table, word_list
-from verbaspark.session import work_dir
+from verbaspark.session import stored, work_dir
 from verbaspark.sources.csv import read_csv
 from verbaspark.sources.tables import LABELLED_POSTS_CSV_SCHEMA
 
@@ -102,6 +102,28 @@ def labelled_posts_split(spark: SparkSession, folder: str) -> DataFrame:
     return lp.select("post_id", part.alias("part"))
 
 
+def labelled_posts_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct text of the labelled training posts with its status: kept, conflict or in_test.
+
+    Texts with the same words in the same order are the same.  Writes the kept posts as the table
+    ``training_set`` (post_id, text, label) and the others as ``left_out`` (post_id, text, status).
+    """
+    target = binary_target(F.col("target"))
+    posts = labelled_posts(spark, folder).where("text IS NOT NULL")
+    known = (F.col("split") == "train") & target.isNotNull()
+    words = posts.select("post_id", "text", F.when(known, target).alias("label"), (F.col("split") == "test").alias("test"),
+                         F.array_join(basic_tokens(strip_urls(F.col("text"))), " ").alias("words"))
+    texts = (words.where("words <> '' AND (test OR label IS NOT NULL)").groupBy(F.sha2("words", 256).alias("words"))
+             .agg(F.min(F.when(F.col("label").isNotNull(), F.struct("post_id", "text"))).alias("first"), F.count("label").alias("copies"),
+                  F.min("label").alias("low"), F.max("label").alias("high"), F.max("test").alias("test")).where("copies > 0"))
+    status = F.when(F.col("test"), "in_test").when(F.col("low") != F.col("high"), "conflict").otherwise("kept")
+    result = stored(texts.select("first.post_id", "first.text", "copies", F.when(F.col("low") == F.col("high"), F.col("low")).alias("label"),
+                                 status.alias("status")), "labelled_texts")
+    result.where("status = 'kept'").select("post_id", "text", "label").write.parquet(work_dir(spark, "training_set"))
+    result.where("status <> 'kept'").select("post_id", "text", "status").write.parquet(work_dir(spark, "left_out"))
+    return result.drop("text")
+
+
 def labelled_posts_label_index(spark: SparkSession, folder: str) -> DataFrame:
     """Label indices by falling frequency, ties by label text (as a string indexer orders them)."""
     counts = (labelled_posts(spark, folder).where(F.col("target").isNotNull())
@@ -310,3 +332,16 @@ SELECT post_id, split,
             WHEN split = 'train' AND trim(target, ' ') NOT IN ('0', '1') THEN 'bad_target'
             ELSE 'valid' END AS status
 FROM labelled_posts"""
+
+TRAINING_SET_SQL = f"""
+WITH posts AS (
+    SELECT post_id, split, CASE WHEN split = 'train' AND trim(target) IN ('0', '1') THEN trim(target)::INT END AS label,
+           array_to_string({_q.basic_tokens(f"regexp_replace(text, 'http[^{_q.ASCII_SPACE}]+', '', 'g')")}, ' ') AS words
+    FROM labelled_posts WHERE text IS NOT NULL),
+texts AS (
+    SELECT min(post_id) FILTER (label IS NOT NULL) AS post_id, count(label) AS copies, min(label) AS low, max(label) AS high,
+           bool_or(split = 'test') AS test
+    FROM posts WHERE words <> '' GROUP BY words)
+SELECT post_id, copies, CASE WHEN low = high THEN low END AS label,
+       CASE WHEN test THEN 'in_test' WHEN low <> high THEN 'conflict' ELSE 'kept' END AS status
+FROM texts WHERE copies > 0"""

@@ -28,6 +28,7 @@ from verbaspark.operators.sampling import weighted_sample
 from verbaspark.operators.sentiment import tone, with_polarity
 from verbaspark.operators.sketches import approx_distinct, heavy_hitters
 from verbaspark.operators.topics import dominant_topic, fit_topics, topic_terms
+from verbaspark.operators.word_polarity import spread_polarity
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import content_lexicon, polarity_lexicon, table, word_list
 from verbaspark.session import stored, table_dir, work_dir
@@ -285,6 +286,17 @@ def campaign_distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
         F.round(2 * score, 6).alias("score"))
 
 
+def tweets_word_polarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Polarity of every word of the posts; words that the lexicon lacks take theirs from the posts they stand in."""
+    latest = tweets(spark, folder).groupBy("tweet_id").agg(F.max_by("tweet", "collected_at").alias("tweet"))
+    dropped = [word_list(spark, folder, name) for name in ("stop_words", "modifiers")]
+    split = token_filter(latest.where("tweet IS NOT NULL"), basic_tokens(strip_urls(F.col("tweet"))), "words", drop=dropped)
+    words = split.select(F.col("tweet_id").alias("post"), F.explode(F.array_distinct("words")).alias("word"))
+    listed = (table(spark, folder, "sentiment_lexicon").where("word IS NOT NULL AND polarity IS NOT NULL")
+              .groupBy("word").agg(F.avg("polarity").alias("polarity")))
+    return spread_polarity(words, listed)
+
+
 def tweets_review_sample(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
     """Exactly ``size`` posts for people to read, drawn with chances that grow with how often a post was shared."""
     posts = latest_per_key(tweets(spark, folder).select("tweet_id", "collected_at", "retweet_count", "tweet"), ["tweet_id"], "collected_at")
