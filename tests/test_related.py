@@ -5,8 +5,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from verbaspark.operators import related
 from verbaspark.operators.related import related_documents
 from verbaspark.plans.articles import articles_related_coverage, content_articles
 
@@ -55,3 +57,12 @@ def test_dense_periods_copies_and_ties(spark):
     for rare in (1, 12):
         assert by_document(related_documents(table, "id", "at", "words", rare_words=rare).collect()) == want
     assert related_documents(table.limit(0), "id", "at", "words").collect() == []
+
+
+def test_what_a_task_returns_grows_with_the_documents_and_not_with_their_pairs(spark):
+    start = dt.datetime(2026, 9, 1, 12)
+    docs = [(i, start + dt.timedelta(hours=i % 40), [f"w{i % 7}", f"v{i % 5}", f"u{i % 11}", "common"]) for i in range(300)]
+    table = spark.createDataFrame(docs, "id long, at timestamp, words array<string>")
+    assert by_document(related_documents(table, "id", "at", "words", block=40).collect()) == every_pair(docs)
+    words = related.weighted_words(table, "id", "at", "words", 3).withColumn("own", F.lit(0)).withColumn("first", F.lit(0))
+    assert related.compare_blocks(words.toArrow(), 10**12, 5, 1).num_rows == 5 * len(docs)

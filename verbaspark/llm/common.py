@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbaspark.session import work_dir
+from verbaspark.session import ship, work_dir
 
 # Runs of ASCII letters and digits and of every character beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -54,9 +52,4 @@ def texts(column: pa.Array) -> Iterator[bytes]:
     return (v.as_py() or b"" for v in column)
 
 
-def ship(module: str) -> None:
-    """Send a module's Python functions to the executors with the job, where the package may not be installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module])
-
-
 ship(__name__)
