@@ -1,8 +1,10 @@
 from math import isfinite
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from verbaspark.operators.word_vectors import WordVectors
 from verbaspark.plans import labelled_posts
 from verbaspark.plans.common import table
 
@@ -16,3 +18,14 @@ def test_every_stem_gets_a_vector_also_when_posts_are_trained_in_parts(spark, mo
     stems = labelled_posts.stemmed(spark, folder, posts).select(F.explode("stems").alias("stem")).distinct().collect()
     assert sorted(r.word for r in vectors) == sorted(r.stem for r in stems)
     assert all(len(r.vector) == 500 and all(map(isfinite, r.vector)) for r in vectors)
+
+
+def test_words_of_the_same_texts_are_alike(spark):
+    """Made-up posts about two subjects; every second one is empty or has no list."""
+    subjects = [["river", "boat", "fish", "water"], ["stone", "tower", "wall", "roof"]]
+    posts = [(i, [subjects[i % 2][(i // 2 + k * k) % 4] for k in range(9)]) for i in range(3000)] + [(3000, []), (3001, None)]
+    table = spark.createDataFrame(posts, "id long, stems array<string>")
+    model = WordVectors("stems", "embedding", size=40, window=5, seed=100, parts=2).fit(table)
+    vectors = {r.word: np.array(r.vector) for r in model.getVectors().collect()}
+    like = lambda a, b: vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+    assert min(like("river", w) for w in subjects[0]) > max(like("river", w) for w in subjects[1]) + 0.5
