@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from verbaspark.operators import word_vectors
 from verbaspark.operators.word_vectors import WordVectors
 from verbaspark.plans import labelled_posts
 from verbaspark.plans.common import table
@@ -29,3 +30,16 @@ def test_words_of_the_same_texts_are_alike(spark):
     vectors = {r.word: np.array(r.vector) for r in model.getVectors().collect()}
     like = lambda a, b: vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
     assert min(like("river", w) for w in subjects[0]) > max(like("river", w) for w in subjects[1]) + 0.5
+
+
+def test_posts_get_the_mean_vector_of_their_words(spark, monkeypatch):
+    """Made-up posts, embedded in several tasks; two have no words."""
+    monkeypatch.setattr(word_vectors, "TEXTS_PER_TASK", 7)
+    posts = [(i, [f"w{(i + k * k) % 9}" for k in range(5)]) for i in range(30)] + [(30, []), (31, None)]
+    table = spark.createDataFrame(posts, "id long, stems array<string>")
+    model = WordVectors("stems", "embedding", size=10, window=5, seed=100, parts=2).fit(table)
+    vectors = {r.word: np.array(r.vector) for r in model.getVectors().collect()}
+    embedded = {r.id: r.embedding.toArray() for r in model.transform(table).collect()}
+    assert len(embedded) == len(posts)
+    for i, words in posts:
+        assert np.allclose(embedded[i], np.mean([vectors[w] for w in words], axis=0) if words else 0)
