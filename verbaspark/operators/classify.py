@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from functools import reduce
+from math import ceil
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 from verbaspark.operators.evaluate import auc_value
 from verbaspark.session import stored
 
+TASK_BYTES = 64_000_000  # of training features in one partition
+
 AUC_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
     T.StructField("auc", T.DoubleType()),
@@ -50,9 +53,20 @@ def fit_and_score(train: DataFrame, test: DataFrame, stages: list) -> tuple[Pipe
     return model, model.transform(test)
 
 
+def partitions_needed(rows: int, features: int) -> int:
+    """Partitions over which ``rows`` must be dealt so that none exceeds TASK_BYTES in a tree learner.
+
+    Tree learners expand every row, however sparse, to a 4-byte number per feature.
+    """
+    return ceil(rows * features * 4 / TASK_BYTES)
+
+
 @contextmanager
-def prepared(train: DataFrame, test: DataFrame, feature_stages: list | None, fit_features):
-    """Both parts with features fitted on training rows, cached, and their sizes."""
+def prepared(train: DataFrame, test: DataFrame, feature_stages: list | None, fit_features, column: str = "features"):
+    """Both parts with features fitted on training rows, cached, and their sizes.
+
+    Training rows with many features in ``column`` are dealt over more partitions.
+    """
     raw_train = train.persist()
     try:
         features = None
@@ -67,6 +81,11 @@ def prepared(train: DataFrame, test: DataFrame, feature_stages: list | None, fit
         n_train, n_test = train.count(), test.count()  # fills the caches from the raw rows
     finally:
         raw_train.unpersist()
+    parts = partitions_needed(n_train, train.first()[column].size) if n_train else 0
+    if parts > train.rdd.getNumPartitions():
+        few, train = train, train.repartition(parts).persist()
+        train.count()
+        few.unpersist()
     try:
         yield train, test, n_train, n_test
     finally:
@@ -86,7 +105,8 @@ def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
     (model, auc, n_train, n_test).
     """
     rows = []
-    with prepared(train, test, feature_stages, fit_features) as (train, test, n_train, n_test):
+    column = next(iter(estimators.values())).getFeaturesCol()
+    with prepared(train, test, feature_stages, fit_features, column) as (train, test, n_train, n_test):
         for name, est in estimators.items():
             scored = est.fit(train).transform(test)
             auc, _, _ = auc_value(scored, probability_of_one(), label)
@@ -97,7 +117,8 @@ def compare_models(spark: SparkSession, train: DataFrame, test: DataFrame,
 def model_scores(train: DataFrame, test: DataFrame, estimators: dict[str, Estimator], key: str, label: str = "label",
                  feature_stages: list | None = None, fit_features=None) -> DataFrame:
     """(key, label, model, score): the probability of class 1 that each model gives each test row, stored."""
-    with prepared(train, test, feature_stages, fit_features) as (train, test, _, _):
+    column = next(iter(estimators.values())).getFeaturesCol()
+    with prepared(train, test, feature_stages, fit_features, column) as (train, test, _, _):
         scored = [est.fit(train).transform(test).select(key, label, F.lit(name).alias("model"), probability_of_one().alias("score"))
                   for name, est in estimators.items()]
         return stored(reduce(DataFrame.unionByName, scored), "model_scores")
