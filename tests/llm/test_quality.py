@@ -1,6 +1,8 @@
 import re
 
-from verbaspark.llm.quality import fit_quality, keep_documents, score_documents
+import numpy as np
+
+from verbaspark.llm.quality import fit_quality, keep_documents, log_ratios, ngram_counts, score_documents
 
 
 def counts(text: str | None) -> tuple:
@@ -59,3 +61,10 @@ def test_empty_tables(spark, odd_documents):
     none = odd_documents.limit(0)
     model = fit_quality(none, none.select("doc_id"))
     assert score_documents(none, model).collect() == [] and keep_documents(none, model).collect() == []
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 25), k -> concat('w', (id * k) % 50))) AS text")
+    trusted = docs.where("doc_id % 8 <> 0")
+    model = fit_quality(docs, trusted.select("doc_id"))
+    assert np.array_equal(model.log_ratio, log_ratios(ngram_counts(docs), ngram_counts(trusted)))

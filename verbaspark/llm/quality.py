@@ -21,14 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verbaspark.llm.common import documents, saved, ship, texts
+from verbaspark.llm.common import documents, saved, ship, small_side, texts
 
 BUCKET_BITS = 21
 CHUNK = 1 << 20  # n-grams that are counted at a time
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-TRUSTED_ROWS = 20_000  # trusted documents used to fit and calibrate, at most
+BROADCAST_IDS = 4_000_000  # trusted ids that are sent to every task, at most; more are joined by a shuffle
 SIGNIFICANCE = 16.0  # least likelihood-ratio statistic of a bucket that counts; chance reaches it once in 16,000 times
 MAX_LOSS = 0.005  # share of trusted documents that may score below the threshold
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -134,24 +134,26 @@ def log_ratios(raw: np.ndarray, target: np.ndarray, significance: float = SIGNIF
 
 
 def fit_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                max_trusted: int = TRUSTED_ROWS, max_loss: float = MAX_LOSS) -> QualityModel:
-    """Fit the ratio on all of ``docs`` and on the trusted rows among them.
+                max_loss: float = MAX_LOSS) -> QualityModel:
+    """Fit the ratio on all of ``docs`` and on all trusted rows among them.
 
-    ``trusted_ids`` has one column of ids; at most ``max_trusted`` of them, chosen by
-    hash, are used.  Half of these rows make up the trusted counts.  The other half
-    sets the threshold, below which ``max_loss`` of them score.  With no trusted row
-    every document passes.
+    ``trusted_ids`` has one column of ids.  The threshold is the score below which
+    ``max_loss`` of the trusted rows lie.  A row's own words would raise its score, so for
+    this each half of the rows is scored by a ratio fitted on the other half.  With no
+    trusted row every document passes.
     """
     key = trusted_ids.columns[0]
-    chosen = (trusted_ids.select(F.col(key).alias("trusted_id")).dropna().distinct()
-              .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
+    chosen = small_side(trusted_ids.select(F.col(key).alias("trusted_id")).dropna().distinct(), BROADCAST_IDS)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    trusted = saved(rows.join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left_semi"), "trusted")
-    fitting = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 0
-    log_ratio = log_ratios(ngram_counts(docs, text_col), ngram_counts(trusted.where(fitting)))
-    held_out = score_documents(trusted.where(~fitting), QualityModel(log_ratio, -np.inf), "id").where(f"n_words >= {MIN_WORDS}")
-    threshold = held_out.agg(F.percentile("score", F.lit(max_loss))).first()[0]
-    return QualityModel(log_ratio, -np.inf if threshold is None else threshold)
+    trusted = saved(rows.join(chosen, F.col("id") == F.col("trusted_id"), "left_semi"), "trusted")
+    first = F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)) == 0
+    halves = [trusted.where(first), trusted.where(~first)]
+    corpus, counts = ngram_counts(docs, text_col), [ngram_counts(half) for half in halves]
+    scored = [score_documents(half, QualityModel(log_ratios(corpus, other), -np.inf), "id") for half, other in zip(halves, reversed(counts))]
+    held_out = scored[0].union(scored[1]).where(f"n_words >= {MIN_WORDS}")
+    # rounded, since the exact percentile keeps a counter per distinct score
+    threshold = held_out.agg(F.percentile(F.round("score", 4), F.lit(max_loss))).first()[0]
+    return QualityModel(log_ratios(corpus, sum(counts)), -np.inf if threshold is None else threshold)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
