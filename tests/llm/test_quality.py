@@ -1,8 +1,9 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from verbaspark.llm.quality import fit_quality, keep_documents, log_ratios, ngram_counts, score_documents
+from verbaspark.llm.quality import BLOCK, add_blocks, fit_quality, keep_documents, log_ratios, ngram_counts, packed, score_documents, unpacked
 
 
 def counts(text: str | None) -> tuple:
@@ -68,3 +69,10 @@ def test_every_trusted_document_counts(spark):
     trusted = docs.where("doc_id % 8 <> 0")
     model = fit_quality(docs, trusted.select("doc_id"))
     assert np.array_equal(model.log_ratio, log_ratios(ngram_counts(docs), ngram_counts(trusted)))
+
+
+def test_counts_travel_in_as_few_bytes_as_they_need():
+    few, many = np.arange(BLOCK) % 200, np.arange(BLOCK) * 70_000
+    assert len(packed(few)) == BLOCK and len(packed(many)) == 4 * BLOCK
+    total = add_blocks(pa.table({"block": [7, 7, 7], "counts": [packed(few), packed(few), packed(many)]}))
+    assert total["block"].to_pylist() == [7] and np.array_equal(unpacked(total["counts"][0].as_py()), 2 * few + many)

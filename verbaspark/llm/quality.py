@@ -25,6 +25,7 @@ from verbaspark.llm.common import documents, saved, ship, small_side, texts
 
 BUCKET_BITS = 21
 CHUNK = 1 << 20  # n-grams that are counted at a time
+BLOCK = 4096  # buckets whose counts travel in one row
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -98,6 +99,23 @@ def passes(text: bytes, log_ratio: np.ndarray, threshold: float) -> bool:
             and 100 * repeated_words(hashes) <= MAX_REPEAT_PERCENT * len(hashes))
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """The counts of a block in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // BLOCK}").astype(np.int64)
+
+
+def add_blocks(rows: pa.Table) -> pa.Table:
+    """The sum of several counts of the same block."""
+    total = np.zeros(BLOCK, dtype=np.int64)
+    for counts in rows["counts"]:
+        total += unpacked(counts.as_py())
+    return pa.table({"block": rows["block"][:1], "counts": pa.array([packed(total)], pa.binary())})
+
+
 def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """N-grams per bucket over all rows; each task adds up its own rows first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,13 +130,15 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
                     held, size = [], 0
         if size:
             total += np.bincount(np.concatenate(held), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+        blocks = total.reshape(-1, BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([packed(blocks[i]) for i in used], pa.binary())], ["block", "counts"])
 
-    rows = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "bucket long, n long")
-    found = rows.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # one row per bucket at most
+    rows = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "block long, counts binary")
+    found = rows.groupBy("block").applyInArrow(add_blocks, "block long, counts binary").toArrow()  # one row per block at most
     counts = np.zeros(1 << BUCKET_BITS)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    for block, data in zip(found["block"].to_pylist(), found["counts"].to_pylist()):
+        counts[block * BLOCK:(block + 1) * BLOCK] = unpacked(data)
     return counts
 
 
