@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_dir
+from verbaspark.operators import word_polarity
 from verbaspark.operators.word_polarity import spread_polarity
 from verbaspark.plans.tweets import tweets_word_polarity
 
@@ -33,6 +34,13 @@ def test_equations_are_solved(spark, seed):
     assert all(r.listed == (r.word in listed) and r.posts == sum(w == r.word for _, w in pairs) for r in rows)
 
 
+def test_more_words_than_are_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(word_polarity, "WORDS_SENT", 1)
+    pairs = {(p, w) for p in range(6) for w in ("good", f"w{p % 3}", f"w{p % 2}")}
+    rows = spread_polarity(spark.createDataFrame(sorted(pairs), "post long, word string"), spark.createDataFrame([("good", 0.5)], "word string, polarity double"))
+    assert {r.word: r.polarity for r in rows.collect()} == pytest.approx(solved(pairs, {"good": 0.5}), abs=2e-5)
+
+
 def test_no_posts_and_no_unlisted_words(spark):
     pairs = spark.createDataFrame([(1, "good")], "post long, word string")
     listed = spark.createDataFrame([("good", 0.5)], "word string, polarity double")
