@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.conftest import data_dir
-from verbaspark.operators.topics import fold_rare_terms
+from verbaspark.operators.topics import dominant_topic, fit_topics, fold_rare_terms, topic_terms
 from verbaspark.plans.articles import articles_lda_topics, articles_topic_count, articles_topic_weights, content_articles
 
 
@@ -45,3 +45,16 @@ def test_rare_terms_share_names_beyond_the_vocabulary_limit(spark):
     folded = [r.words for r in fold_rare_terms(docs, "words", 2, 4).collect()]
     assert all(w[:3] == ["often", "often", "some"] and w[3] in {"#0", "#1", "#2", "#3"} for w in folded)
     assert fold_rare_terms(docs, "words", 22, 4) is docs
+
+
+def test_documents_of_two_vocabularies_get_two_topics(spark):
+    docs = spark.createDataFrame([(i, [f"{'ab'[i % 2]}{(i + j * j) % 9}" for j in range(12)]) for i in range(60)] + [(60, [])], "id long, words array<string>")
+    vectorizer, _, weights, feats = fit_topics(spark, docs, "words", 2)
+    try:
+        rows = {r.id: r for r in dominant_topic(weights, feats).collect()}
+        words = topic_terms(spark, weights, vectorizer, 5).collect()
+    finally:
+        feats.unpersist()
+    assert len(rows) == 61 and rows[60].weights == [0.5, 0.5] and rows[60].topic == 0
+    assert {rows[i].topic for i in range(0, 60, 2)} != {rows[i].topic for i in range(1, 60, 2)} and len({(i % 2, rows[i].topic) for i in range(60)}) == 2
+    assert len({(r.topic, r.term[0]) for r in words}) == 2 and len(words) == 10
