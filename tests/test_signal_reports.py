@@ -4,7 +4,8 @@ import math
 
 from tests.conftest import data_dir
 from verbaspark.plans.common import table
-from verbaspark.plans.signals import signals_clusters, signals_model_selection, signals_threshold_report, signals_weekly_backtest
+from verbaspark.operators.evaluate import auc_value
+from verbaspark.plans.signals import counted_cells, signals_clusters, signals_model_selection, signals_threshold_report, signals_weekly_backtest
 
 
 def test_threshold_report_adds_up(spark):
@@ -45,6 +46,14 @@ def test_clusters_are_near_their_means(spark):
     assert near >= 0.99 * len(rows) and {c for c, _ in rows} == {0, 1}
 
 
+def test_cells_stand_for_all_their_readings(spark):
+    points = spark.range(20_000).selectExpr("id % 3 AS fold", "double(id % 2) AS label", "double(id % 101) AS x", "double(id % 7) AS y", "1.0D AS z")
+    cells = counted_cells(points).collect()
+    assert sum(r.n for r in cells) == 20_000 and len(cells) <= 3 * 2 * 32 * 7
+    few = spark.createDataFrame([(0.1, 0, 3), (0.4, 1, 2), (0.4, 0, 1), (0.9, 1, 5)], "score double, label int, n int")
+    assert auc_value(few, "score", "label", count="n") == auc_value(few.selectExpr("score", "label", "explode(sequence(1, n))"), "score", "label")
+
+
 def test_model_selection_judges_on_unseen_sensors(spark):
     rows = signals_model_selection(spark, data_dir("sf0.01")).collect()
     assert len(rows) == 18 and len({(r.model, r.depth, r.fold) for r in rows}) == 18

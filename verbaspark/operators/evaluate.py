@@ -27,19 +27,19 @@ AUC_SCHEMA = T.StructType([T.StructField("auc", T.DoubleType()), T.StructField("
 
 
 def auc_value(df: DataFrame, score: str | Column, label: str | Column,
-              buckets: int = AUC_BUCKETS) -> tuple[float | None, int, int]:
+              buckets: int = AUC_BUCKETS, count: str | None = None) -> tuple[float | None, int, int]:
     """(auc, n_pos, n_neg); auc is None unless both classes occur.
 
     There are ``buckets`` buckets, or more if one would hold over SCORES_PER_BUCKET
     distinct scores.  ``label`` must be 1 for positives and 0 for negatives; other rows and
-    rows with a null score are ignored.
+    rows with a null score are ignored.  A row stands for as many as its column ``count`` says.
     """
     score_c = F.col(score) if isinstance(score, str) else score
     label_c = F.col(label) if isinstance(label, str) else label
-    rows = (df.select(score_c.cast("double").alias("s"), label_c.cast("int").alias("y"))
+    rows = (df.select(score_c.cast("double").alias("s"), label_c.cast("int").alias("y"), (F.col(count) if count else F.lit(1)).alias("n"))
             .where(F.col("s").isNotNull() & F.col("y").isin(0, 1)))
-    per_score = rows.groupBy("s").agg(F.sum(F.col("y")).cast("long").alias("pos"),
-                                      F.sum(1 - F.col("y")).cast("long").alias("neg")).persist()
+    per_score = rows.groupBy("s").agg(F.sum(F.col("n") * F.col("y")).cast("long").alias("pos"),
+                                      F.sum(F.col("n") * (1 - F.col("y"))).cast("long").alias("neg")).persist()
     try:
         buckets = max(buckets, per_score.count() // SCORES_PER_BUCKET)
         probs = [i / buckets for i in range(1, buckets)]

@@ -12,7 +12,7 @@ from operator import and_
 
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +21,14 @@ from verbaspark.operators.classify import compare_models, probability_of_one
 from verbaspark.operators.evaluate import auc_value
 from verbaspark.plans import sql_fragments as _q
 from verbaspark.plans.common import table
-from verbaspark.session import work_dir
+from verbaspark.session import stored, work_dir
 
 AXES = ("x", "y", "z")
 TRAIN_FRACTION = 0.7
 SEED = 100
 THRESHOLDS = range(5, 100, 5)  # percent
 FOLDS, DEPTHS = 3, (3, 5, 7)  # of the model selection
+BINS = 32  # of an axis; tree learners split it nowhere else
 WEEK, FIRST_MONDAY = 7 * 86400, 4 * 86400  # in seconds; 5 January 1970 was a Monday
 
 STATUS_VALID = "valid"
@@ -228,6 +229,18 @@ def signals_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(points).select("signal_id", F.col("prediction").alias("cluster"))
 
 
+def counted_cells(points: DataFrame) -> DataFrame:
+    """(fold, label, features, n): readings counted by the bins of their axes, which are the features.
+
+    Tree learners tell readings apart only by such bins, so that a few cells stand for any number of readings.
+    """
+    cuts = points.approxQuantile(list(AXES), [i / BINS for i in range(1, BINS)], 1 / (8 * BINS))
+    splits = [[float("-inf"), *sorted(set(axis)), float("inf")] for axis in cuts]
+    bins = [f"{axis}_bin" for axis in AXES]
+    cells = Bucketizer(splitsArray=splits, inputCols=list(AXES), outputCols=bins).transform(points).groupBy("fold", "label", *bins).agg(F.count("*").alias("n"))
+    return VectorAssembler(inputCols=bins, outputCol="features").transform(cells).select("fold", "label", "features", "n")
+
+
 def signals_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Tree models of several depths cross-validated on sensors not seen in training.
 
@@ -235,22 +248,24 @@ def signals_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     refitted on all valid readings and saved.
     """
     fold = F.floor(FOLDS * unit_hash(F.col("sensor_id"), "fold")).cast("int")
-    points = labelled_points(table(spark, folder, "signals")).select("features", "label", fold.alias("fold")).persist()
+    points = labelled_points(table(spark, folder, "signals")).select(*AXES, "features", "label", fold.alias("fold"))
+    cells = stored(counted_cells(points.drop("features")), "signal_cells").persist()
     trees = models(("decision_tree", "gradient_boosted_trees"))
     candidates = {(name, depth): tree.copy({tree.maxDepth: depth}) for name, tree in trees.items() for depth in DEPTHS}
     try:
-        sizes = {r.fold: r["count"] for r in points.where("fold IS NOT NULL").groupBy("fold").count().collect()}
+        sizes = {r.fold: r.n for r in cells.where("fold IS NOT NULL").groupBy("fold").agg(F.sum("n").alias("n")).collect()}
         rows = []
         for number, n_test in sorted(sizes.items()):
-            train, test = points.where(F.col("fold") != number), points.where(F.col("fold") == number)
+            train, test = cells.where(F.col("fold") != number), cells.where(F.col("fold") == number)
             for (name, depth), tree in candidates.items():
-                auc, _, _ = auc_value(tree.fit(train).transform(test), probability_of_one(), "label")
+                model = tree.copy({tree.weightCol: "n"}).fit(train)
+                auc, _, _ = auc_value(model.transform(test), probability_of_one(), "label", count="n")
                 rows.append((name, depth, number, auc, sum(sizes.values()) - n_test, n_test))
-        total = lambda candidate: sum(r[3] or 0.0 for r in rows if r[:2] == candidate)
-        best = max(candidates, key=total)
-        candidates[best].fit(points).save(work_dir(spark, "signals_model_selection"))
     finally:
-        points.unpersist()
+        cells.unpersist()
+    total = lambda candidate: sum(r[3] or 0.0 for r in rows if r[:2] == candidate)
+    best = max(candidates, key=total)
+    candidates[best].fit(points).save(work_dir(spark, "signals_model_selection"))
     return spark.createDataFrame([(*r, r[:2] == best) for r in rows],
                                  "model string, depth int, fold int, auc double, n_train long, n_test long, best boolean")
 
