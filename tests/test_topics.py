@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from verbaspark.operators.topics import dominant_topic, fit_topics, fold_rare_terms, topic_terms
+from verbaspark.plans import articles
 from verbaspark.plans.articles import articles_lda_topics, articles_topic_count, articles_topic_weights, content_articles
 
 
@@ -26,6 +27,21 @@ def test_topic_words_are_ranked_and_distinct(spark):
         assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
 
 
+@pytest.mark.parametrize("plans, job, table", [(articles, "article_sentiment_topics", "articles"), (articles, "articles_lda_topics", "articles")])
+def test_texts_are_cleaned_before_topics_are_fitted(spark, monkeypatch, plans, job, table):
+    class Given(Exception):
+        pass
+
+    def fit(spark, docs, *settings):
+        raise Given(docs.inputFiles())
+
+    monkeypatch.setattr(plans, "fit_topics", fit)
+    with pytest.raises(Given) as given:
+        getattr(plans, job)(spark, data_dir("sf0.001"))
+    files = given.value.args[0]
+    assert files and not any(f"/{table}.parquet" in name for name in files)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_topic_count_follows_from_coherence(spark, folder):
     rows = articles_topic_count(spark, data_dir(folder)).collect()
