@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from verbaspark.operators.topics import dominant_topic, fit_topics, fold_rare_terms, topic_terms
-from verbaspark.plans import articles
+from verbaspark.plans import articles, tweets
 from verbaspark.plans.articles import articles_lda_topics, articles_topic_count, articles_topic_weights, content_articles
 
 
@@ -27,7 +27,7 @@ def test_topic_words_are_ranked_and_distinct(spark):
         assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
 
 
-@pytest.mark.parametrize("plans, job, table", [(articles, "article_sentiment_topics", "articles"), (articles, "articles_lda_topics", "articles")])
+@pytest.mark.parametrize("plans, job, table", [(articles, "article_sentiment_topics", "articles"), (articles, "articles_lda_topics", "articles"), (tweets, "tweets_document_topics", "tweets")])
 def test_texts_are_cleaned_before_topics_are_fitted(spark, monkeypatch, plans, job, table):
     class Given(Exception):
         pass
