@@ -27,7 +27,8 @@ def test_topic_words_are_ranked_and_distinct(spark):
         assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
 
 
-@pytest.mark.parametrize("plans, job, table", [(articles, "article_sentiment_topics", "articles"), (articles, "articles_lda_topics", "articles"), (tweets, "tweets_document_topics", "tweets")])
+@pytest.mark.parametrize("plans, job, table", [(articles, "article_sentiment_topics", "articles"), (articles, "articles_topic_weights", "articles"),
+                                               (articles, "articles_lda_topics", "articles"), (tweets, "tweets_document_topics", "tweets")])
 def test_texts_are_cleaned_before_topics_are_fitted(spark, monkeypatch, plans, job, table):
     class Given(Exception):
         pass
